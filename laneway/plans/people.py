@@ -340,3 +340,107 @@ def keyed_table_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     table.update(offered(spark, data_dir, "update"), order_by="change_id", on_missing="ignore", strict=False)
     table.add_columns([VISIT_COUNT, LOYALTY_TIER])
     return spark.sql(f"SELECT * EXCEPT (_layout) FROM {table.ident}")
+
+
+# --- Change-log application ---------------------------------------------------------------------
+
+
+LATEST_CHANGE_PER_KEY_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM people_changes WHERE name IS NOT NULL)
+SELECT change_id, changed_at, op, name, age, city FROM ch
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY change_id DESC) = 1
+"""
+
+
+def _replayed(spark: SparkSession, data_dir: str, until=None, by_day: bool = False):
+    from laneway.functions.measures import utc_date
+    from laneway.operators import changelog
+
+    log = read_table(spark, data_dir, "people_changes")
+    if until is not None:
+        log = log.where(F.col("changed_at") <= F.lit(until))
+    valid, refused = changelog.normalize(log)
+    order = ("change_id",)
+    if by_day:
+        valid = valid.withColumn("day", utc_date(F.col("changed_at")))
+        order = ("day", "change_id")
+    base = people(spark, data_dir)
+    return base, changelog.replay(base, valid, order_cols=order), refused
+
+
+def apply_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The people table after the whole change log, applied per name in commit order.
+
+    Refused and ineffective changes are written to a quarantine folder beside the final table.
+    """
+    from laneway.operators import changelog
+    from laneway.session import new_run_dir
+
+    base, replayed, refused = _replayed(spark, data_dir)
+    target = out_dir or new_run_dir(spark, "people-applied")
+    changelog.rejected_changes(replayed, refused).write.mode("overwrite").parquet(f"{target}/rejects")
+    changelog.final_table(base, replayed).write.mode("overwrite").parquet(f"{target}/table")
+    return spark.read.parquet(f"{target}/table")
+
+
+def change_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes refused (null name, unknown op) or without effect (key exists / key missing)."""
+    from laneway.operators import changelog
+
+    _, replayed, refused = _replayed(spark, data_dir)
+    return changelog.rejected_changes(replayed, refused)
+
+
+def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log reduced to its most recently committed row per name."""
+    log = changes(spark, data_dir).where(F.col("name").isNotNull())
+    cols = ["change_id", "changed_at", "op", "age", "city"]
+    best = log.groupBy("name").agg(F.max_by(F.struct(*cols), F.col("change_id")).alias("_c"))
+    return best.select(
+        F.col("_c.change_id"), F.col("_c.changed_at"), F.col("_c.op"), "name", F.col("_c.age"), F.col("_c.city")
+    )
+
+
+def people_as_of(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """The people table as it stood at instant ``at`` (default: mid-way through the log)."""
+    from laneway.operators import changelog
+
+    if at is None:
+        bounds = read_table(spark, data_dir, "people_changes").agg(
+            F.min(F.unix_micros("changed_at")), F.max(F.unix_micros("changed_at"))
+        ).first()
+        if bounds[0] is None:
+            return people(spark, data_dir)
+        at = (bounds[0] + bounds[1]) // 2
+        at_col = F.timestamp_micros(F.lit(at))
+    else:
+        at_col = F.lit(at)
+    log = read_table(spark, data_dir, "people_changes").where(F.col("changed_at") <= at_col)
+    valid, _ = changelog.normalize(log)
+    base = people(spark, data_dir)
+    return changelog.final_table(base, changelog.replay(base, valid))
+
+
+def daily_snapshot_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per UTC day of the log, rows present after it and keys inserted, removed or modified.
+
+    Days apply in date order, changes within a day in commit order.  Each day's changed rows
+    (its snapshot delta: every changed name with its state after the day) are written to a
+    folder partitioned by day, so any day's snapshot is the base plus the deltas up to it.
+    """
+    from laneway.operators import changelog
+    from laneway.session import new_run_dir
+
+    base, replayed, _ = _replayed(spark, data_dir, by_day=True)
+    target = out_dir or new_run_dir(spark, "people-daily")
+    deltas = replayed.groupBy("name", "day").agg(
+        F.max_by(F.struct("present_after", "values_after"), F.col("change_id")).alias("_a")
+    ).select(
+        "day",
+        "name",
+        F.col("_a.present_after").alias("present"),
+        F.col("_a.values_after.age").alias("age"),
+        F.col("_a.values_after.city").alias("city"),
+    )
+    deltas.write.mode("overwrite").partitionBy("day").parquet(f"{target}/deltas")
+    return changelog.daily_counts(base, replayed)
