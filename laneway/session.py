@@ -50,6 +50,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging output)."""
     jvm = spark.sparkContext._jvm

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from laneway.functions.measures import floor_to
 from laneway.operators import mutations as M
-from laneway.session import new_run_dir, remove_own_path
+from laneway.session import new_run_dir, path_exists, remove_own_path
 
 HELPERS = ("_period", "_layout")
 PROP_KEY = "laneway.key"
@@ -106,6 +106,12 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _empty_select(fields) -> str:
+    """A query with the given columns and no rows that reads no table."""
+    cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in fields)
+    return f"SELECT {cols} WHERE false"
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -143,25 +149,27 @@ class KeyedTable:
     ) -> "KeyedTable":
         """Create the table if absent (an existing one is opened as it is).
 
-        Key columns and columns declared ``nullable=False`` are recorded as NOT NULL.  With a
+        Columns declared ``nullable=False`` are recorded as NOT NULL (declare key columns so
+        unless a NULL key is meant to be a key value of its own).  With a
         ``location`` the table is external; reopening a location from an earlier session
         recovers its partitions.
         """
         layout = layout or Layout("hash", tuple(key))
         if not layout.columns:
             layout = Layout(layout.kind, tuple(key), layout.buckets, layout.splits, layout.period_column, layout.period_ms)
-        not_null = [f.name for f in schema.fields if not f.nullable or f.name in key]
+        not_null = [f.name for f in schema.fields if not f.nullable]
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         helpers = (["_period BIGINT"] if layout.period_column else []) + ["_layout INT"]
         props = {PROP_KEY: json.dumps(key), PROP_NOT_NULL: json.dumps(not_null), PROP_LAYOUT: layout.to_json()}
         prop_sql = ", ".join(f"{_sql_text(k)}={_sql_text(v)}" for k, v in props.items())
         ident = ".".join(_quote(p) for p in name.split("."))
         where = f" LOCATION {_sql_text(location)}" if location else ""
+        reopen = bool(location) and path_exists(spark, location)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {ident} ({cols}, {', '.join(helpers)}) USING parquet "
             f"PARTITIONED BY ({', '.join(layout.partition_columns())}){where} TBLPROPERTIES ({prop_sql})"
         )
-        if location:
+        if reopen:
             spark.sql(f"MSCK REPAIR TABLE {ident}")
         return KeyedTable(spark, name)
 
@@ -177,9 +185,9 @@ class KeyedTable:
         )
         if external:
             # An external table's DROP keeps its files; a static overwrite with nothing removes them.
-            cols = ", ".join(_quote(c) for c in table.stored_columns())
+            nothing = _empty_select(spark.table(name).schema.fields)
             with _overwrite_mode(spark, "static"):
-                spark.sql(f"INSERT OVERWRITE TABLE {table.ident} SELECT {cols} FROM {table.ident} WHERE false")
+                spark.sql(f"INSERT OVERWRITE TABLE {table.ident} {nothing}")
         spark.sql(f"DROP TABLE IF EXISTS {table.ident}")
 
     def stored_columns(self) -> list[str]:
@@ -273,6 +281,12 @@ class KeyedTable:
         valid, refused = M.split_invalid(named, self.key, [], self._nullable_key())
         return self._merge(valid.distinct(), refused, strict, "delete", on_missing=on_missing)
 
+    def replace(self, keys: DataFrame, rows: DataFrame) -> MergeReport:
+        """Make the rows of a key set exactly ``rows``: keys absent from ``rows`` are removed."""
+        named = keys.select(*[_quote(k) for k in self.key]).distinct()
+        valid, refused = M.split_invalid(named, self.key, [], self._nullable_key())
+        return self._merge(valid, refused, True, "replace", replacement=rows)
+
     def write(
         self, df: DataFrame, mode: str = "append", order_by: str | None = None, strict: bool = True
     ) -> MergeReport:
@@ -324,7 +338,15 @@ class KeyedTable:
     def _defaults(self) -> dict[str, Column]:
         return {c: F.expr(v) for c, v in self.defaults.items()}
 
-    def _merge(self, valid: DataFrame, refused: DataFrame, strict: bool, op: str, on_missing: str = "error") -> MergeReport:
+    def _merge(
+        self,
+        valid: DataFrame,
+        refused: DataFrame,
+        strict: bool,
+        op: str,
+        on_missing: str = "error",
+        replacement: DataFrame | None = None,
+    ) -> MergeReport:
         spark = self.spark
         schema = self.schema()
         parts = self.layout.expressions(schema)
@@ -353,6 +375,12 @@ class KeyedTable:
         elif op == "delete":
             merged, missing = M.delete(stored, changes, key)
             refused = refused.unionByName(missing, allowMissingColumns=True)
+        elif op == "replace":
+            fresh = replacement.select(
+                *[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+            ).withColumns(parts)
+            kept = M.key_join(stored, changes.select(*key), key, "left_anti")
+            merged = kept.unionByName(fresh)
         else:
             raise ValueError(op)
         report = self._report(refused, strict, op, on_missing)
@@ -390,10 +418,8 @@ class KeyedTable:
                 if values in present:
                     continue
                 spec = ", ".join(f"{c}={v}" for c, v in zip(part_cols, values))
-                cols = ", ".join(_quote(c) for c in self.columns())
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) SELECT {cols} FROM {self.ident} WHERE false"
-                )
+                nothing = _empty_select([f for f in spark.table(self.name).schema.fields if f.name not in HELPERS])
+                spark.sql(f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) {nothing}")
         remove_own_path(spark, staging)
 
 
