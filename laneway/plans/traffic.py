@@ -422,3 +422,95 @@ def backfill_and_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = archive.unionByName(live).distinct()
     return rolling_measures(both, 60_000, 5_000).select(*WINDOW_COLUMNS)
+
+
+# --- Sketches and forecasting -------------------------------------------------------------------
+
+
+def approx_distinct_sensors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from laneway.functions.measures import floor_to
+    from laneway.operators.approx import distinct_per_bucket
+
+    readings = distinct_readings(topic(spark, data_dir), extra_cols=("msg_key",))
+    hour = floor_to(F.col("measurement_time"), 3_600_000)
+    return distinct_per_bucket(readings, hour, "msg_key", "approx_sensors", "hour_start")
+
+
+def approx_vehicle_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from laneway.operators.approx import hourly_quantiles
+
+    return hourly_quantiles(distinct_readings(topic(spark, data_dir)))
+
+
+def approx_heavy_hitter_sensors(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    from laneway.operators.approx import heavy_hitters
+
+    records = distinct_records(topic(spark, data_dir).select(*RECORD_ID, "msg_key"))
+    return heavy_hitters(records, "msg_key", share)
+
+
+def approx_distinct_changed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from laneway.functions.measures import utc_date
+    from laneway.operators.approx import distinct_per_bucket
+
+    log = read_table(spark, data_dir, "people_changes")
+    return distinct_per_bucket(log, utc_date(F.col("changed_at")), "name", "approx_names", "day")
+
+
+def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute average vehicle counts forecast for the last quarter of the live span."""
+    from laneway.operators.forecast import bucket_labels_with_last, forecast
+
+    readings = distinct_readings(topic(spark, data_dir))
+    labels = bucket_labels_with_last(readings, LIVE_FEED_START_MS, LIVE_FEED_END_MS).persist()
+    return forecast(labels, LIVE_FEED_START_MS)
+
+
+# --- Archive validation ---------------------------------------------------------------------
+
+ARCHIVE_COLUMNS = ["station", "measurement_time", "number_of_vehicles", "loaded_at"]
+
+
+def validate_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) for the typed readings archive.
+
+    Checks in order, the first failing one giving the reason: ``null_time``, ``null_count``,
+    ``bad_count`` (outside 0..99), ``bad_time`` (not 13-digit epoch ms) and ``duplicate``
+    (a further copy of a row passing the earlier checks; one copy of each group stays clean).
+    Copies are told apart by a row id; each group keeps its least id, found by an aggregate,
+    and the other copies are matched back with a null-safe join, which AQE splits when one
+    group is very large.  The ids come from the position in a deterministic file scan, so both
+    branches (and any retried task) assign the same ids.
+    """
+    t, n = F.col("measurement_time"), F.col("number_of_vehicles")
+    reason = (
+        F.when(t.isNull(), F.lit("null_time"))
+        .when(n.isNull(), F.lit("null_count"))
+        .when((n < 0) | (n > 99), F.lit("bad_count"))
+        .when((t < 1_000_000_000_000) | (t > 9_999_999_999_999), F.lit("bad_time"))
+    )
+    checked = archive.select(*ARCHIVE_COLUMNS).withColumn("reason", reason)
+    failed = checked.where(F.col("reason").isNotNull())
+    passing = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
+        "_rid", F.monotonically_increasing_id()
+    )
+    keep = passing.groupBy(*ARCHIVE_COLUMNS).agg(F.min("_rid").alias("_keep"))
+    matched = passing.alias("p").join(
+        keep.alias("k"),
+        [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ARCHIVE_COLUMNS],
+    )
+    dups = matched.where(F.col("p._rid") != F.col("k._keep")).select(
+        *[F.col(f"p.{c}").alias(c) for c in ARCHIVE_COLUMNS], F.lit("duplicate").alias("reason")
+    )
+    clean = keep.drop("_keep")
+    return clean, failed.unionByName(dups)
+
+
+def readings_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the archive: clean rows to a validated folder, failing rows with reasons to a
+    quarantine folder; returns the quarantine."""
+    target = out_dir or new_run_dir(spark, "readings-validation")
+    clean, quarantine = validate_archive(readings_archive(spark, data_dir))
+    clean.write.mode("overwrite").parquet(f"{target}/validated")
+    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
