@@ -6,7 +6,8 @@ sign followed by ASCII digits only, field 1 fitting a BIGINT and field 2 an INT.
 are ignored.  No-break spaces, byte-order marks, full-width digits, decimals and NaN do not parse.
 
 The fields are cut with ``substring_index`` rather than ``split`` so no array is built per row,
-and the range check is a ``try_cast`` after the digit pattern has matched.
+edge characters are removed with ``trim(BOTH ... FROM ...)`` rather than a regex replace, and
+the range check is a ``try_cast`` after an anchored digit pattern has matched.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 PARSE_REASONS = ("null_value", "missing_field", "bad_time", "bad_count")
 
 # Characters of code point 0 to 32 at either end of a field are not part of the number.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(chr(code) for code in range(33))
 # An optional ASCII sign, then ASCII digits, and nothing else (\z: no line-terminator slack).
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _clean(field: Column) -> Column:
-    return F.regexp_replace(field, _EDGE_CONTROL, "")
+    return F.trim(field, F.lit(_EDGE_CONTROL))
 
 
 def _field1(value: Column) -> Column:

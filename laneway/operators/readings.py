@@ -62,11 +62,20 @@ def parse_readings(
 def distinct_readings(records: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Parsed readings with each record counted once.
 
-    Parsing runs map-side; only parsed rows, projected to the id, ``extra_cols`` and the two
-    fields, enter the de-duplicating shuffle.
+    Parsing runs map-side, once per row, in a single projection to the id, ``extra_cols`` and
+    the two fields; that narrow row enters the de-duplicating shuffle.  Unparsed records (NULL
+    fields) are dropped after it: a filter before the shuffle would evaluate the parse
+    expressions a second time, for the 1% of rows it saves.
     """
-    readings, _ = parse_readings(records, extra_cols=extra_cols)
-    return distinct_records(readings)
+    value = F.col("value")
+    typed = records.select(
+        *RECORD_ID,
+        *extra_cols,
+        parsed_time(value).alias("measurement_time"),
+        parsed_count(value).alias("number_of_vehicles"),
+    )
+    unique = distinct_records(typed)
+    return unique.where(F.col("measurement_time").isNotNull() & F.col("number_of_vehicles").isNotNull())
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:

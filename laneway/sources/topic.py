@@ -54,9 +54,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_narrow_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan yields fewer partitions than cores.
+
+    A stored topic written as one large row group is read by a single task, which would then
+    parse every payload alone.  Partitioning by the record id spreads that work, and the
+    de-duplication that follows on the same columns reuses the partitioning instead of
+    shuffling again.  Inputs already split into enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A stored copy of the topic, read with the declared record schema."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_SCHEMA.fieldNames())
+    records = spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_SCHEMA.fieldNames())
+    return spread_narrow_input(records, RECORD_ID)
 
 
 def stream_path(path: str) -> str:
