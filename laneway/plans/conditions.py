@@ -1,7 +1,7 @@
 """The keyed ``traffic_conditions`` table: rolling window summaries stored by window end.
 
-The table keeps the reference layout, 4 hash buckets on ``as_of_time``, inside daily periods
-of ``as_of_time`` so an upsert of recent windows rewrites only the days it touches.
+The table is laid out in 4 hash buckets on ``as_of_time``, inside daily periods of
+``as_of_time`` so an upsert of recent windows rewrites only the days it touches.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill one daily archive load at a time; windows spanning loads combine exactly.
 
     Rounded means cannot be combined, so a companion pane table keeps per-5-second partial
-    aggregates (count, sum, min, max, first, last).  Each round merges its panes into it,
+    aggregates (count, sum, min, max, first, last).  Each load merges its panes into it,
     recomputes only the windows its panes fall in from the stored panes, and upserts those
     windows into traffic_conditions: one merge per load, and the table is correct after each.
     """
@@ -115,13 +115,13 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         Layout("hash", ("pane_start",), buckets=4, period_column="pane_start", period_ms=DAY_MS),
     )
     for day in days:
-        round_panes = pane_measures(readings.where(F.col("_load_day") == F.lit(day)), 5_000)
+        load_panes = pane_measures(readings.where(F.col("_load_day") == F.lit(day)), 5_000)
         # Combine with stored panes of the same start (sums add, extremes widen).
-        stored = panes.scan().join(round_panes.select("pane_start"), "pane_start", "left_semi")
-        combined = merge_panes(stored.unionByName(round_panes), ["pane_start"])
+        stored = panes.scan().join(load_panes.select("pane_start"), "pane_start", "left_semi")
+        combined = merge_panes(stored.unionByName(load_panes), ["pane_start"])
         panes.upsert(combined)
-        # Windows touched by this round: ends in (p, p + 60000] for each of its panes.
-        touched = round_panes.select(
+        # Windows touched by this load: ends in (p, p + 60000] for each of its panes.
+        touched = load_panes.select(
             F.explode(F.sequence(F.col("pane_start") + 5_000, F.col("pane_start") + 60_000, F.lit(5_000).cast("bigint"))).alias("as_of_time")
         ).distinct()
         needed = touched.select(

@@ -1,4 +1,4 @@
-"""The keyed-table contract on the customer walkthrough and its edge cases."""
+"""Keyed-table rules on the customer walkthrough and its edge cases."""
 
 import os
 
