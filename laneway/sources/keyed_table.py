@@ -24,7 +24,6 @@ sorted by key inside each partition, so point lookups skip files by their min/ma
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -350,17 +349,19 @@ class KeyedTable:
         spark = self.spark
         schema = self.schema()
         parts = self.layout.expressions(schema)
-        valid = valid.withColumns(parts)
-        touched = [r.asDict() for r in valid.select(*parts.keys()).distinct().collect()]
-        stored_all = spark.table(self.name)
+        staging = new_run_dir(spark, "staging/merge")
+        # Stage the prepared change set once: every later step reads it instead of recomputing
+        # the de-duplication and winner selection, and a lost executor cannot change it.
+        valid.withColumns(parts).write.parquet(f"{staging}/changes")
+        changes = spark.read.parquet(f"{staging}/changes")
+        touched = [r.asDict() for r in changes.select(*parts.keys()).distinct().collect()]
         cond = F.lit(False)
         for row in touched:
             one = F.lit(True)
             for n, v in row.items():
                 one = one & (F.col(n) == F.lit(v))
             cond = cond | one
-        stored = stored_all.where(cond).select(*[_quote(c) for c in self.columns()], *parts.keys())
-        changes = valid.select(*[c for c in valid.columns])
+        stored = spark.table(self.name).where(cond).select(*[_quote(c) for c in self.columns()], *parts.keys())
         key = self.key
         if op == "insert":
             merged, clash = M.insert(stored, changes, key)
@@ -374,7 +375,7 @@ class KeyedTable:
             refused = refused.unionByName(missing.drop(*parts.keys()), allowMissingColumns=True)
         elif op == "delete":
             merged, missing = M.delete(stored, changes, key)
-            refused = refused.unionByName(missing, allowMissingColumns=True)
+            refused = refused.unionByName(missing.drop(*parts.keys()), allowMissingColumns=True)
         elif op == "replace":
             fresh = replacement.select(
                 *[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -383,8 +384,11 @@ class KeyedTable:
             merged = kept.unionByName(fresh)
         else:
             raise ValueError(op)
-        report = self._report(refused, strict, op, on_missing)
-        self._rewrite(merged, touched)
+        try:
+            report = self._report(refused, strict, op, on_missing)
+            self._rewrite(merged, touched, f"{staging}/merged", may_empty=op in ("delete", "replace"))
+        finally:
+            remove_own_path(spark, staging)
         return report
 
     def _report(self, refused: DataFrame, strict: bool, op: str, on_missing: str) -> MergeReport:
@@ -399,28 +403,30 @@ class KeyedTable:
             raise KeyViolation(f"{op} on {self.name} refused", fatal)
         return MergeReport(rejected, counts)
 
-    def _rewrite(self, merged: DataFrame, touched: list[dict]) -> None:
+    def _rewrite(self, merged: DataFrame, touched: list[dict], staging: str, may_empty: bool) -> None:
         spark = self.spark
         if not touched:
             return
         part_cols = self.layout.partition_columns()
-        staging = new_run_dir(spark, f"staging/{uuid.uuid4().hex[:8]}")
-        ordered = merged.sortWithinPartitions(*part_cols, *self.key)
-        ordered.write.mode("overwrite").parquet(staging)
+        merged.sortWithinPartitions(*part_cols, *self.key).write.parquet(staging)
         staged = spark.read.parquet(staging)
         stored_order = [_quote(c) for c in self.stored_columns()]
-        present = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
+        present = None
+        if may_empty:
+            present = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
         with _overwrite_mode(spark, "dynamic"):
-            if present:
+            if present is None or present:
                 staged.select(*stored_order).write.insertInto(self.name, overwrite=True)
+            if present is None:
+                return
             for row in touched:
                 values = tuple(row[c] for c in part_cols)
                 if values in present:
                     continue
+                # A dynamic overwrite leaves partitions with no new rows as they were; clear them.
                 spec = ", ".join(f"{c}={v}" for c, v in zip(part_cols, values))
                 nothing = _empty_select([f for f in spark.table(self.name).schema.fields if f.name not in HELPERS])
                 spark.sql(f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) {nothing}")
-        remove_own_path(spark, staging)
 
 
 class _overwrite_mode:
