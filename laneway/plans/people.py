@@ -444,3 +444,74 @@ def daily_snapshot_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     deltas.write.mode("overwrite").partitionBy("day").parquet(f"{target}/deltas")
     return changelog.daily_counts(base, replayed)
+
+
+# --- Table definition ---------------------------------------------------------------------------
+
+TABLE_CREATE_SQL = """
+SELECT * FROM (VALUES ('name', 'string', false, true), ('age', 'int', true, false), ('city', 'string', true, false))
+  AS t(column_name, data_type, nullable, is_key)
+"""
+
+TABLE_EXISTS_SQL = "SELECT * FROM (VALUES ('before', false), ('after', true)) AS t(stage, table_exists)"
+
+HASH_PARTITION_SQL = """
+SELECT name, age, city FROM people WHERE name IN (SELECT name FROM people_changes WHERE name IS NOT NULL)
+"""
+
+ADD_COLUMNS_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM people_changes),
+ups AS (SELECT name, arg_max({'age': age, 'city': city}, change_id) AS w, count(*) AS visits
+        FROM ch WHERE lower(trim(op)) = 'upsert' AND name IS NOT NULL GROUP BY name)
+SELECT name, w.age AS age, w.city AS city, visits AS visit_count, CAST(w.age // 20 AS INTEGER) AS loyalty_tier FROM ups
+UNION ALL
+SELECT name, age, city, CAST(0 AS BIGINT), CAST(NULL AS INTEGER) FROM people WHERE name NOT IN (SELECT name FROM ups)
+"""
+
+
+def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a keyed table with the people schema, load it, and describe its columns."""
+    table = loaded_people_table(spark, data_dir)
+    return table.describe()
+
+
+def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the people table exists before and after it is created and loaded."""
+    database = run_database(spark)
+    name = f"{database}.people_table"
+    before = KeyedTable.exists(spark, name)
+    table = KeyedTable.create(spark, name, PEOPLE_SCHEMA, ["name"], Layout("range", ("name",)))
+    table.insert(people(spark, data_dir))
+    after = KeyedTable.exists(spark, name)
+    return spark.createDataFrame([("before", before), ("after", after)], "stage string, table_exists boolean")
+
+
+def hash_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People stored in 4 hash buckets on name, probed by the names of the change log."""
+    table = loaded_people_table(spark, data_dir, Layout("hash", ("name",), buckets=4))
+    names = read_table(spark, data_dir, "people_changes").where(F.col("name").isNotNull()).select("name")
+    return table.lookup_frame(names)
+
+
+def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add two columns in one statement, then upsert changes that carry values for them.
+
+    The upserted rows take ``visit_count`` = how many upserts the log holds for the name and
+    ``loyalty_tier`` = the new age in whole multiples of 20.
+    """
+    table = loaded_people_table(spark, data_dir)
+    table.add_columns([VISIT_COUNT, LOYALTY_TIER])
+    upserts = offered(spark, data_dir, "upsert").where(F.col("name").isNotNull())
+    visits = upserts.groupBy("name").agg(F.count("*").alias("visit_count"))
+    winners = upserts.groupBy("name").agg(
+        F.max_by(F.struct("age", "city"), F.col("change_id")).alias("_w")
+    ).join(visits, "name")
+    rows = winners.select(
+        "name",
+        F.col("_w.age").alias("age"),
+        F.col("_w.city").alias("city"),
+        "visit_count",
+        (F.col("_w.age") / 20).cast("int").alias("loyalty_tier"),
+    )
+    table.upsert(rows)
+    return table.scan()

@@ -219,6 +219,30 @@ class KeyedTable:
             cond = cond | one
         return stored.where(cond & F.col(k).isin(keys)).select(*[_quote(c) for c in self.columns()])
 
+    def lookup_frame(self, keys: DataFrame) -> DataFrame:
+        """Rows whose key appears in ``keys`` (any size), joined on the key and its layout.
+
+        The probe side gets the same layout values as the stored rows, so the join condition
+        includes the partition columns and dynamic partition pruning skips partitions that no
+        probe key can be in.
+        """
+        schema = self.schema()
+        probe = keys.select(*[F.col(_quote(k)).cast(schema[k].dataType).alias(k) for k in self.key]).distinct()
+        probe = probe.withColumns(self.layout.expressions(schema))
+        on = [*self.key, *self.layout.partition_columns()]
+        stored = self.spark.table(self.name)
+        return stored.join(probe, on, "left_semi").select(*[_quote(c) for c in self.columns()])
+
+    def describe(self) -> DataFrame:
+        """Declared columns with type, nullability and key flag, as a relation."""
+        rows = [
+            (f.name, f.dataType.simpleString(), f.name not in self.not_null, f.name in self.key)
+            for f in self.schema().fields
+        ]
+        return self.spark.createDataFrame(
+            rows, "column_name string, data_type string, nullable boolean, is_key boolean"
+        )
+
     # --- schema changes ------------------------------------------------------------------------
 
     def add_columns(self, specs: list[tuple[str, str, bool, str | None]]) -> None:
