@@ -88,7 +88,11 @@ def replay(
     base_state = base.select(
         F.col(key), F.lit(True).alias("_in_base"), F.struct(*[F.col(c) for c in value_cols]).alias("_base_values")
     )
-    rows = rows.join(base_state, key, "left")
+    # The base row reaches the changes through the (key, chunk) table, one row per chunk, so a
+    # key with very many changes never meets its base row in a single join task.
+    chunk_keys = [key, *chunk]
+    initial = rows.select(*chunk_keys).distinct().join(base_state, key, "left")
+    rows = rows.join(initial, chunk_keys, "left")
     op = F.col("op_n")
     sets_presence = F.when(op == "delete", F.lit(False)).when(op != "update", F.lit(True))
     rows = last_before(rows, [key], order, chunk, sets_presence, "_prev_presence")
