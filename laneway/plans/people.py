@@ -515,3 +515,48 @@ def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table.upsert(rows)
     return table.scan()
+
+
+# --- Requested schema changes ---------------------------------------------------------------------
+
+
+def plan_column_additions(existing: list[str], requests: list[dict]) -> tuple[list[tuple], list[tuple]]:
+    """Split schema-change requests, in request order, into (accepted specs, refusals).
+
+    Column names resolve without regard to case, so a name equal to an existing or earlier
+    accepted column but for case is refused as ``existing_column``; a NOT NULL column without
+    a default is refused as ``missing_default``.
+    """
+    taken = {c.lower() for c in existing}
+    accepted, refused = [], []
+    for r in sorted(requests, key=lambda r: r["request_id"]):
+        name = r["column_name"]
+        if name.lower() in taken:
+            refused.append((r["request_id"], name, "existing_column"))
+        elif not r["nullable"] and r["default_value"] is None:
+            refused.append((r["request_id"], name, "missing_default"))
+        else:
+            accepted.append((name, r["data_type"], bool(r["nullable"]), r["default_value"]))
+            taken.add(name.lower())
+    return accepted, refused
+
+
+def apply_column_additions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the column-addition requests to the stored people table, in request order.
+
+    The requests are a small metadata table read on the driver; every accepted column is added
+    with one ``ALTER TABLE`` per request, and refused requests are written with their reason.
+    Returns the widened table read back.
+    """
+    from laneway.session import new_run_dir
+
+    table = loaded_people_table(spark, data_dir)
+    requests = [r.asDict() for r in read_table(spark, data_dir, "column_additions").collect()]
+    accepted, refused = plan_column_additions(table.columns(), requests)
+    for spec in accepted:
+        table.add_columns([spec])
+    target = out_dir or new_run_dir(spark, "column-additions")
+    spark.createDataFrame(refused, "request_id bigint, column_name string, reason string").write.mode(
+        "overwrite"
+    ).parquet(f"{target}/refused")
+    return table.scan()

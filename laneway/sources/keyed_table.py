@@ -220,11 +220,11 @@ class KeyedTable:
         return stored.where(cond & F.col(k).isin(keys)).select(*[_quote(c) for c in self.columns()])
 
     def lookup_frame(self, keys: DataFrame) -> DataFrame:
-        """Rows whose key appears in ``keys`` (any size), joined on the key and its layout.
+        """Rows whose key appears in ``keys`` (any size), by a semi-join on the key and layout.
 
-        The probe side gets the same layout values as the stored rows, so the join condition
-        includes the partition columns and dynamic partition pruning skips partitions that no
-        probe key can be in.
+        The probe keys get the same layout values as the stored rows and the join includes the
+        partition columns.  A small probe side is broadcast; when it is selective, dynamic
+        partition pruning can also skip partitions no probe key can be in.
         """
         schema = self.schema()
         probe = keys.select(*[F.col(_quote(k)).cast(schema[k].dataType).alias(k) for k in self.key]).distinct()
