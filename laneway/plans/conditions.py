@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laneway.functions.measures import floor_to, utc_date
-from laneway.operators.windows import MEASURES, PANE_COLS, finish, merge_panes, pane_measures, panes_to_windows
+from laneway.functions.measures import utc_date
+from laneway.operators.windows import finish, merge_panes, pane_measures, panes_to_windows, rolling_measures
 from laneway.plans.traffic import WINDOW_COLUMNS, sliding_window_stats
-from laneway.session import run_database
+from laneway.session import new_run_dir, run_database
 from laneway.sources.keyed_table import KeyedTable, Layout
 from laneway.sources.topic import read_table
 
@@ -83,9 +83,6 @@ def archive_readings(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def traffic_conditions_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rolling summaries of the typed archive upserted into traffic_conditions."""
-    from laneway.operators.windows import rolling_measures
-    from laneway.session import new_run_dir
-
     readings, lacking = archive_readings(read_table(spark, data_dir, "traffic_readings"))
     lacking.write.mode("overwrite").parquet(out_dir or new_run_dir(spark, "backfill-lacking"))
     table = conditions_table(spark)

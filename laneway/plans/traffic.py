@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneway.functions.measures import epoch_ms
+from laneway.functions.measures import floor_to, utc_date
+from laneway.operators.approx import distinct_per_bucket, heavy_hitters, hourly_quantiles
+from laneway.operators.forecast import bucket_labels_with_last, forecast
 from laneway.operators import reports
 from laneway.operators.readings import (
     distinct_readings,
@@ -428,39 +431,27 @@ def backfill_and_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sensors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    from laneway.functions.measures import floor_to
-    from laneway.operators.approx import distinct_per_bucket
-
     readings = distinct_readings(topic(spark, data_dir), extra_cols=("msg_key",))
     hour = floor_to(F.col("measurement_time"), 3_600_000)
     return distinct_per_bucket(readings, hour, "msg_key", "approx_sensors", "hour_start")
 
 
 def approx_vehicle_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from laneway.operators.approx import hourly_quantiles
-
     return hourly_quantiles(distinct_readings(topic(spark, data_dir)))
 
 
 def approx_heavy_hitter_sensors(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    from laneway.operators.approx import heavy_hitters
-
     records = distinct_records(topic(spark, data_dir).select(*RECORD_ID, "msg_key"))
     return heavy_hitters(records, "msg_key", share)
 
 
 def approx_distinct_changed_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    from laneway.functions.measures import utc_date
-    from laneway.operators.approx import distinct_per_bucket
-
     log = read_table(spark, data_dir, "people_changes")
     return distinct_per_bucket(log, utc_date(F.col("changed_at")), "name", "approx_names", "day")
 
 
 def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute average vehicle counts forecast for the last quarter of the live span."""
-    from laneway.operators.forecast import bucket_labels_with_last, forecast
-
     readings = distinct_readings(topic(spark, data_dir))
     labels = bucket_labels_with_last(readings, LIVE_FEED_START_MS, LIVE_FEED_END_MS).persist()
     return forecast(labels, LIVE_FEED_START_MS)

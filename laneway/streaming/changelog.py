@@ -12,7 +12,6 @@ quarantine folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laneway.operators import changelog
