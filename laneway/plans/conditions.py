@@ -113,8 +113,9 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for day in days:
         load_panes = pane_measures(readings.where(F.col("_load_day") == F.lit(day)), 5_000)
+        lo, hi = load_panes.agg(F.min("pane_start"), F.max("pane_start")).first()
         # Combine with stored panes of the same start (sums add, extremes widen).
-        stored = panes.scan().join(load_panes.select("pane_start"), "pane_start", "left_semi")
+        stored = panes.scan_key_range(lo, hi).join(load_panes.select("pane_start"), "pane_start", "left_semi")
         combined = merge_panes(stored.unionByName(load_panes), ["pane_start"])
         panes.upsert(combined)
         # Windows touched by this load: ends in (p, p + 60000] for each of its panes.
@@ -124,7 +125,7 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         needed = touched.select(
             F.explode(F.sequence(F.col("as_of_time") - 60_000, F.col("as_of_time") - 5_000, F.lit(5_000).cast("bigint"))).alias("pane_start")
         ).distinct()
-        around = panes.scan().join(needed, "pane_start", "left_semi")
+        around = panes.scan_key_range(lo - 60_000, hi + 60_000).join(needed, "pane_start", "left_semi")
         windows = panes_to_windows(around, 60_000, 5_000).join(touched, "as_of_time", "left_semi")
         table.upsert(finish(windows).select(*WINDOW_COLUMNS))
     return table.scan()

@@ -209,15 +209,28 @@ class KeyedTable:
         k = self.key[0]
         key_type = self.schema()[k].dataType
         probe = self.spark.createDataFrame([(v,) for v in keys], T.StructType([T.StructField(k, key_type)]))
-        parts = probe.select(*[e.alias(n) for n, e in self.layout.expressions(probe.schema).items()]).distinct().collect()
-        stored = self.spark.table(self.name)
-        cond = F.lit(False)
-        for row in parts:
-            one = F.lit(True)
-            for n in self.layout.partition_columns():
-                one = one & (F.col(n) == F.lit(row[n]))
-            cond = cond | one
-        return stored.where(cond & F.col(k).isin(keys)).select(*[_quote(c) for c in self.columns()])
+        parts = probe.select(*[e.alias(n) for n, e in self.layout.expressions(probe.schema).items()]).distinct()
+        touched = [r.asDict() for r in parts.collect()]
+        stored = self.spark.table(self.name).where(self._in_partitions(touched))
+        return stored.where(F.col(k).isin(keys)).select(*[_quote(c) for c in self.columns()])
+
+    def scan_key_range(self, lo, hi) -> DataFrame:
+        """Rows whose first key column lies in ``[lo, hi]``; periods outside are never read."""
+        k = F.col(_quote(self.key[0]))
+        stored = self.spark.table(self.name).where(k.between(lo, hi))
+        if self.layout.period_column == self.key[0]:
+            step = self.layout.period_ms
+            stored = stored.where(F.col("_period").between(lo - lo % step, hi - hi % step))
+        return stored.select(*[_quote(c) for c in self.columns()])
+
+    def _in_partitions(self, touched: list[dict]):
+        """A predicate on the partition columns only, matching exactly the listed partitions,
+        so Spark lists and reads no other partition."""
+        cols = self.layout.partition_columns()
+        if not touched:
+            return F.lit(False)
+        values = [F.struct(*[F.lit(row[c]).alias(c) for c in cols]) for row in touched]
+        return F.struct(*[F.col(c) for c in cols]).isin(*values)
 
     def lookup_frame(self, keys: DataFrame) -> DataFrame:
         """Rows whose key appears in ``keys`` (any size), by a semi-join on the key and layout.
@@ -379,13 +392,8 @@ class KeyedTable:
         valid.withColumns(parts).write.parquet(f"{staging}/changes")
         changes = spark.read.parquet(f"{staging}/changes")
         touched = [r.asDict() for r in changes.select(*parts.keys()).distinct().collect()]
-        cond = F.lit(False)
-        for row in touched:
-            one = F.lit(True)
-            for n, v in row.items():
-                one = one & (F.col(n) == F.lit(v))
-            cond = cond | one
-        stored = spark.table(self.name).where(cond).select(*[_quote(c) for c in self.columns()], *parts.keys())
+        stored = spark.table(self.name).where(self._in_partitions(touched))
+        stored = stored.select(*[_quote(c) for c in self.columns()], *parts.keys())
         key = self.key
         if op == "insert":
             merged, clash = M.insert(stored, changes, key)
