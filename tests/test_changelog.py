@@ -73,3 +73,12 @@ def test_people_data_matches_brute_force(spark, odd):
     assert got == expected_state
     rejects = sorted(tuple(r) for r in P.change_log_rejects(spark, odd).collect())
     assert rejects == sorted(expected_rejects)
+
+
+def test_as_of_before_every_change_is_the_base(spark, odd):
+    import datetime
+
+    early = datetime.datetime(2000, 1, 1, tzinfo=datetime.timezone.utc)
+    got = sorted(tuple(r) for r in P.people_as_of(spark, odd, at=early).collect())
+    base = sorted(tuple(r) for r in P.people(spark, odd).collect())
+    assert got == base
