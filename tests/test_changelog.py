@@ -82,3 +82,43 @@ def test_as_of_before_every_change_is_the_base(spark, odd):
     got = sorted(tuple(r) for r in P.people_as_of(spark, odd, at=early).collect())
     base = sorted(tuple(r) for r in P.people(spark, odd).collect())
     assert got == base
+
+
+def _odd_log(odd):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    base = {r[0]: (r[1], r[2]) for r in con.execute(f"select name, age, city from '{odd}/people.parquet'").fetchall()}
+    log = con.execute(
+        f"select distinct on (change_id) change_id, epoch_us(changed_at), op, name, age, city "
+        f"from '{odd}/people_changes.parquet'"
+    ).fetchall()
+    return base, log
+
+
+def test_daily_counts_match_day_by_day_replay(spark, odd):
+    import datetime
+
+    base, log = _odd_log(odd)
+    def day_of(us):
+        return (datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=us)).date()
+
+    state, expected = dict(base), []
+    for day in sorted({day_of(r[1]) for r in log}):
+        rows = [(r[0], r[2], r[3], r[4], r[5]) for r in log if day_of(r[1]) == day]
+        after, _ = brute(state, rows)
+        inserted = len(set(after) - set(state))
+        removed = len(set(state) - set(after))
+        modified = sum(1 for k in set(state) & set(after) if state[k] != after[k])
+        expected.append((day, len(after), inserted, removed, modified))
+        state = after
+    got = sorted(tuple(r) for r in P.daily_snapshot_counts(spark, odd).collect())
+    assert got == expected
+
+
+def test_as_of_midpoint_matches_replay(spark, odd):
+    base, log = _odd_log(odd)
+    stamps = [r[1] for r in log]
+    at = (min(stamps) + max(stamps)) // 2
+    expected, _ = brute(base, [(r[0], r[2], r[3], r[4], r[5]) for r in log if r[1] <= at])
+    got = {r.name: (r.age, r.city) for r in P.people_as_of(spark, odd).collect()}
+    assert got == expected
