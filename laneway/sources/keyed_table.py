@@ -424,16 +424,19 @@ class KeyedTable:
         return report
 
     def _report(self, refused: DataFrame, strict: bool, op: str, on_missing: str) -> MergeReport:
-        reject_dir = new_run_dir(self.spark, f"rejects/{self.name.replace('.', '_')}-{op}")
-        refused.write.mode("overwrite").parquet(reject_dir)
-        rejected = self.spark.read.parquet(reject_dir)
-        counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+        """Count refusals; raise before any write in strict mode; otherwise keep the refused
+        rows (only when there are any) in a reject folder, since the table is about to change."""
+        counts = {r["reason"]: r["count"] for r in refused.groupBy("reason").count().collect()}
         fatal = dict(counts)
         if on_missing == "ignore":
             fatal.pop("key_missing", None)
         if strict and fatal:
             raise KeyViolation(f"{op} on {self.name} refused", fatal)
-        return MergeReport(rejected, counts)
+        if not counts:
+            return MergeReport(None, counts)
+        reject_dir = new_run_dir(self.spark, f"rejects/{self.name.replace('.', '_')}-{op}")
+        refused.write.mode("overwrite").parquet(reject_dir)
+        return MergeReport(self.spark.read.parquet(reject_dir), counts)
 
     def _rewrite(self, merged: DataFrame, touched: list[dict], staging: str, may_empty: bool) -> None:
         spark = self.spark

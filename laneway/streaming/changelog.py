@@ -56,11 +56,14 @@ def start_change_log_stream(
     log = KeyedTable.create(spark, log_name, LOG_SCHEMA, ["name", "change_id"], Layout("hash", ("name",)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         valid, refused = changelog.normalize(batch)
-        refused.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        if not refused.isEmpty():
+            refused.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         valid = valid.select(*LOG_SCHEMA.fieldNames()).persist()
         if valid.isEmpty():
             valid.unpersist()
+            batch.unpersist()
             return
         log.upsert(valid)
         touched = valid.select("name").distinct()
@@ -69,6 +72,7 @@ def start_change_log_stream(
         replayed = changelog.replay(base_touched, history)
         target.replace(touched, changelog.final_table(base_touched, replayed))
         valid.unpersist()
+        batch.unpersist()
 
     return with_trigger(
         changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger
