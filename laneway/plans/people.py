@@ -548,3 +548,73 @@ def apply_column_additions(spark: SparkSession, data_dir: str, out_dir: str | No
         "overwrite"
     ).parquet(f"{target}/refused")
     return table.scan()
+
+
+# --- DuckDB statements of the change-log results ----------------------------------------------
+
+# Per name in commit order: presence before each change is the last presence an earlier change
+# set (upsert/insert/insert_ignore: present, delete: absent, update: unchanged), else whether
+# the base holds the name; a change is effective by the rules; values come from the last
+# effective change that set them, else from the base row.
+_REPLAYED_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM people_changes {where}),
+v AS (SELECT *, lower(trim(op)) AS o FROM ch
+      WHERE name IS NOT NULL AND lower(trim(op)) IN ('insert', 'insert_ignore', 'upsert', 'update', 'delete')),
+p1 AS (
+  SELECT v.*, b.name IS NOT NULL AS in_base, {{'age': b.age, 'city': b.city}} AS base_values,
+    last_value(CASE WHEN o = 'delete' THEN false WHEN o <> 'update' THEN true END IGNORE NULLS)
+      OVER (PARTITION BY v.name ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_presence
+  FROM v LEFT JOIN people b ON v.name = b.name),
+p2 AS (SELECT *, coalesce(prev_presence, in_base) AS pb FROM p1),
+p3 AS (SELECT *, CASE WHEN o IN ('insert', 'insert_ignore') THEN NOT pb WHEN o = 'upsert' THEN true ELSE pb END AS eff FROM p2),
+p4 AS (
+  SELECT *, CASE WHEN eff THEN o <> 'delete' ELSE pb END AS pa,
+    last_value(CASE WHEN eff AND o <> 'delete' THEN {{'age': age, 'city': city}} END IGNORE NULLS)
+      OVER (PARTITION BY name ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_values
+  FROM p3),
+replayed AS (
+  SELECT *, coalesce(prev_values, base_values) AS vb,
+    CASE WHEN eff AND o <> 'delete' THEN {{'age': age, 'city': city}} ELSE coalesce(prev_values, base_values) END AS va
+  FROM p4)
+"""
+
+_FINAL_SQL = """
+, last AS (SELECT name, arg_max({'pa': pa, 'va': va}, change_id) AS s FROM replayed GROUP BY name)
+SELECT name, s.va.age AS age, s.va.city AS city FROM last WHERE s.pa
+UNION ALL
+SELECT name, age, city FROM people WHERE name NOT IN (SELECT name FROM replayed)
+"""
+
+APPLY_CHANGE_LOG_SQL = _REPLAYED_SQL.format(where="", order="change_id") + _FINAL_SQL
+
+STREAM_CHANGE_LOG_UPSERT_SQL = APPLY_CHANGE_LOG_SQL
+
+CHANGE_LOG_REJECTS_SQL = _REPLAYED_SQL.format(where="", order="change_id") + """
+SELECT change_id, op, name, CASE WHEN o IN ('insert', 'insert_ignore') THEN 'key_exists' ELSE 'key_missing' END AS reason
+FROM replayed WHERE NOT eff
+UNION ALL
+SELECT change_id, op, name, CASE WHEN name IS NULL THEN 'null_name' ELSE 'unknown_op' END
+FROM (SELECT DISTINCT ON (change_id) * FROM people_changes)
+WHERE name IS NULL OR lower(trim(op)) IS NULL
+   OR lower(trim(op)) NOT IN ('insert', 'insert_ignore', 'upsert', 'update', 'delete')
+"""
+
+PEOPLE_AS_OF_SQL = _REPLAYED_SQL.format(
+    where="""WHERE epoch_us(changed_at) <= (SELECT (epoch_us(min(changed_at)) + epoch_us(max(changed_at))) // 2
+                                        FROM people_changes)""",
+    order="change_id",
+) + _FINAL_SQL
+
+DAILY_SNAPSHOT_COUNTS_SQL = _REPLAYED_SQL.format(where="", order="CAST(changed_at AS DATE), change_id") + """
+, per_day AS (
+  SELECT name, CAST(changed_at AS DATE) AS day,
+         arg_min({'p': pb, 'v': vb}, change_id) AS b, arg_max({'p': pa, 'v': va}, change_id) AS a
+  FROM replayed GROUP BY ALL),
+counts AS (
+  SELECT day, count(*) FILTER (WHERE NOT b.p AND a.p) AS inserted, count(*) FILTER (WHERE b.p AND NOT a.p) AS removed,
+         count(*) FILTER (WHERE b.p AND a.p AND b.v IS DISTINCT FROM a.v) AS modified
+  FROM per_day GROUP BY day)
+SELECT day, CAST((SELECT count(*) FROM people) + sum(inserted - removed) OVER (ORDER BY day) AS BIGINT) AS present,
+       inserted, removed, modified
+FROM counts
+"""

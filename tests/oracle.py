@@ -32,6 +32,19 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows as Python objects (dates stay dates, timestamps stay timestamps)."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, cursor.fetchall()
+
+
 def _normal(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
@@ -72,13 +85,10 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False) -> int:
     """Equal as bags of rows (or as sequences when ``ordered``); returns the row count."""
-    expected_frame = duckdb_frame(sql, folder)
-    assert list(spark_df.columns) == list(expected_frame.columns), (
-        spark_df.columns,
-        list(expected_frame.columns),
-    )
+    columns, raw = duckdb_rows(sql, folder)
+    assert list(spark_df.columns) == columns, (spark_df.columns, columns)
     got = spark_rows(spark_df)
-    expected = rows_of(expected_frame)
+    expected = [tuple(_normal(v) for v in row) for row in raw]
     if not ordered:
         got = sorted(got, key=_key)
         expected = sorted(expected, key=_key)
