@@ -69,8 +69,11 @@ def new_people_table(spark: SparkSession, layout: Layout | None = None, name: st
 
 
 def loaded_people_table(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> KeyedTable:
-    table = new_people_table(spark, layout)
-    table.insert(people(spark, data_dir))
+    """A new people table loaded with every stored row; by default laid out by name ranges
+    whose split points are sampled from the rows (one range per million rows)."""
+    rows = people(spark, data_dir)
+    table = new_people_table(spark, layout or Layout.ranges_from_sample(rows, "name"))
+    table.insert(rows)
     return table
 
 

@@ -70,6 +70,28 @@ class Layout:
         raw["splits"] = tuple(raw["splits"])
         return Layout(**raw)
 
+    @staticmethod
+    def ranges_from_sample(
+        df: DataFrame, column: str, rows_per_range: int = 1_000_000, sample_per_range: int = 64
+    ) -> "Layout":
+        """A range layout on ``column`` whose split points come from the data.
+
+        About ``rows / rows_per_range`` ranges: a sample of roughly ``sample_per_range`` values
+        per range (never more than that many values per range reach the driver) is sorted and
+        cut at even positions.  Small inputs get a single range.
+        """
+        rows = df.count()
+        ranges = max(1, rows // rows_per_range)
+        if ranges == 1:
+            return Layout("range", (column,))
+        fraction = min(1.0, ranges * sample_per_range / rows)
+        sample = sorted(
+            r[0] for r in df.select(column).where(F.col(column).isNotNull()).sample(fraction, seed=17).collect()
+        )
+        cuts = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
+        splits = tuple(sorted(set(cuts)))
+        return Layout("range", (column,), splits=splits)
+
     def partition_columns(self) -> list[str]:
         return (["_period"] if self.period_column else []) + ["_layout"]
 

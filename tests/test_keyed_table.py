@@ -147,3 +147,15 @@ def test_drop_removes_files(spark, tmp_path):
     KeyedTable.drop(spark, table.name)
     leftover = [f for _, _, fs in os.walk(location) for f in fs if f.endswith(".parquet")]
     assert leftover == [] and not KeyedTable.exists(spark, table.name)
+
+
+def test_sampled_ranges_split_the_keys(spark):
+    df = spark.createDataFrame([(f"k{i:05d}", i, "c") for i in range(4000)], ROWS_SCHEMA)
+    layout = Layout.ranges_from_sample(df, "name", rows_per_range=1000, sample_per_range=50)
+    assert len(layout.splits) == 3 and list(layout.splits) == sorted(layout.splits)
+    db = run_database(spark, "test")
+    table = KeyedTable.create(spark, f"{db}.ranged", SCHEMA, ["name"], layout)
+    table.insert(df)
+    sizes = [r["count"] for r in spark.table(table.name).groupBy("_layout").count().collect()]
+    assert len(sizes) == len(layout.splits) + 1 and sum(sizes) == 4000 and min(sizes) > 500
+    assert Layout.ranges_from_sample(df, "name").splits == ()
