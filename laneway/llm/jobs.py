@@ -11,8 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneway.llm import credentials, decontaminate, language, nearest, quality, subwords, toxicity
+from laneway.llm import (
+    credentials,
+    decontaminate,
+    language,
+    near_duplicates,
+    nearest,
+    quality,
+    subwords,
+    toxicity,
+    warc,
+)
 from laneway.llm.learning import fold
+from laneway.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +73,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     found = language.identify(docs, language.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicates.duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to a WARC archive and reads its records back."""
+    folder = new_run_dir(spark, "pages-warc")
+    warc.write_archive(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).drop("url", "payload")

@@ -26,8 +26,6 @@ FEATURES = 1 << 15
 #: Training documents per language, about; they bound what reaches the driver.
 SAMPLE_PER_LANGUAGE = 1500
 
-LANGUAGE_SCHEMA = "doc_id long, lang_pred string, score double"
-
 _letters = np.array([not 0xD800 <= i < 0xE000 and chr(i).isalpha() for i in range(0x110000)])
 _folded = np.where(_letters, np.arange(0x110000), 32)
 _folded[:0x3000] = [ord(chr(i).lower()[0]) if _letters[i] else 32 for i in range(0x3000)]
@@ -156,25 +154,30 @@ def train(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_L
     return fit([(np.frombuffer(x, np.uint16).astype(np.int64), lang) for x, lang in examples], frequencies, total)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The most likely language of every document with its probability.
+def annotate(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """All columns of ``docs`` with the most likely language, lang_pred, and its probability, score.
 
     One row per input row.  A text that is null, empty or without letters is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             found = [
                 model.predict(features) if lettered and model.languages else (UNDETERMINED, 0.0)
-                for chunk in chunks(batch.column(1))
+                for chunk in chunks(batch.column(place))
                 for features, lettered in ngrams(chunk)
             ]
             languages, scores = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+            added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
+
+    kinds = docs.schema.simpleString().removeprefix("struct<").removesuffix(">")
+    return map_batches(docs, label, f"{kinds}, lang_pred string, score double")
 
-    return map_batches(docs.select("doc_id", "text"), label, LANGUAGE_SCHEMA)
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Language and probability of every document: columns doc_id, lang_pred and score."""
+    return annotate(docs.select("doc_id", "text"), model).drop("text")

@@ -21,7 +21,7 @@ SAMPLE_SIZE = 20_000
 
 #: A term takes part from this many sampled documents and this many standard deviations on.
 LEAST_DOCUMENTS = 8
-LEAST_DEVIATION = 5.0
+LEAST_DEVIATION = 6.0
 
 
 def terms(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
