@@ -22,6 +22,7 @@ from laneway.llm import (
     toxicity,
     warc,
 )
+from laneway.llm import repeated_spans as repeats
 from laneway.llm.learning import fold
 from laneway.session import new_run_dir
 
@@ -85,3 +86,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "pages-warc")
     warc.write_archive(_table(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).drop("url", "payload")
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur elsewhere too."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
