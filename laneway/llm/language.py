@@ -55,6 +55,19 @@ def ngrams(chunk: Chunk) -> Iterator[tuple[np.ndarray, bool]]:
         yield np.concatenate([g[a : max(a, b - n)] for n, g in enumerate(grams)]), letters[k + 1] > letters[k]
 
 
+def counted(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a document and how often each occurs."""
+    counts = np.bincount(features, minlength=FEATURES)
+    at = np.flatnonzero(counts)
+    return at, counts[at]
+
+
+def packed(features: np.ndarray) -> np.ndarray:
+    """Distinct features and their counts, up to 65,535, in two bytes each."""
+    at, counts = counted(features)
+    return np.stack([at, np.minimum(counts, 0xFFFF)]).astype(np.uint16)
+
+
 @dataclass
 class LanguageModel:
     """Weights by feature and language, all zero where the penalties removed a feature."""
@@ -65,19 +78,15 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def vector(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct features of a document and their TF-IDF values, scaled to length one."""
-        counts = np.bincount(features, minlength=FEATURES)
-        at = np.flatnonzero(counts)
-        values = np.log1p(counts[at]) * self.idf[at]
-        return at, values / (np.sqrt(values @ values) or 1.0)
-
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        at, values = self.vector(features)
-        return values @ self.weights[at] + self.bias
+    def values(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF values of a document's distinct features, scaled to length one."""
+        values = np.log1p(counts) * self.idf[at]
+        return values / (np.sqrt(values @ values) or 1.0)
 
     def predict(self, features: np.ndarray) -> tuple[str, float]:
-        chances = softmax(self.logits(features)[None] / self.temperature)[0]
+        at, counts = counted(features)
+        logits = self.values(at, counts) @ self.weights[at] + self.bias
+        chances = softmax(logits[None] / self.temperature)[0]
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -105,7 +114,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def fit(
-    examples: list[tuple[np.ndarray, str]],
+    examples: list[tuple[bytes, str]],
     frequencies: np.ndarray,
     total: int,
     epochs: int = 3,
@@ -113,7 +122,7 @@ def fit(
     l1: float = 0.02,
     l2: float = 0.001,
 ) -> LanguageModel:
-    """Fits the weights on (features, language) pairs; every fifth pair only serves the temperature."""
+    """Fits the weights on pairs of packed features and language; every fifth only serves the temperature."""
     languages = sorted({lang for _, lang in examples})
     size = len(languages)
     idf = np.log((1 + total) / (1 + frequencies)) + 1
@@ -121,7 +130,8 @@ def fit(
     order = np.random.default_rng(7).permutation(len(examples))
     held, used = order[::5], np.delete(order, np.s_[::5])
     wanted = np.eye(size)[[languages.index(lang) for _, lang in examples]]
-    vectors = [model.vector(features) for features, _ in examples]
+    documents = [np.frombuffer(features, np.uint16).reshape(2, -1) for features, _ in examples]
+    vectors = [(at, model.values(at, counts).astype(np.float32)) for at, counts in documents]
     z, n = np.zeros((FEATURES, size)), np.zeros((FEATURES, size))
     for _ in range(epochs):
         for k in used:
@@ -150,8 +160,8 @@ def train(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_L
     labelled = docs.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
     frequencies, total = document_frequencies(labelled)
     sample = bounded_sample(labelled, per_language)
-    examples = gather_examples(sample, lambda chunk: [f.astype(np.uint16) for f, _ in ngrams(chunk)])
-    return fit([(np.frombuffer(x, np.uint16).astype(np.int64), lang) for x, lang in examples], frequencies, total)
+    examples = gather_examples(sample, lambda chunk: [packed(f) for f, _ in ngrams(chunk)])
+    return fit(examples, frequencies, total)
 
 
 def annotate(docs: DataFrame, model: LanguageModel) -> DataFrame:
