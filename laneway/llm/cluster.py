@@ -38,12 +38,12 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def spread_join(rows: DataFrame, unique: DataFrame, key: str, by: str, ways: int = 16) -> DataFrame:
-    """Inner join with a table of one row per key, where a few keys may hold most of ``rows``.
+def spread_join(rows: DataFrame, few: DataFrame, key: str, by: str, ways: int = 16) -> DataFrame:
+    """Inner join with a table of one or a few rows per key, where some keys may hold most of ``rows``.
 
     Rows of one key are dealt out over ``ways`` tasks by a hash of the column ``by``; each row of
-    ``unique`` goes to all of them.
+    ``few`` goes to all of them.
     """
     dealt = rows.withColumn("_way", F.pmod(F.xxhash64(by), F.lit(ways)))
-    copied = unique.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    copied = few.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
     return dealt.join(copied, [key, "_way"]).drop("_way")

@@ -7,9 +7,10 @@ probability Jaccard similarity of the documents.  Documents that agree in a whol
 are candidates; a pair is linked when the exact Jaccard similarity of its shingles is high enough.
 
 Groups of copies may be very large, so pairs within a bucket are never listed.  Equal texts are one
-node.  In each bucket all others are compared with one leader; then the leader leaves and only
-buckets that still hold several classes go on, until none is left.  No candidate pair of two
-classes stays uncompared.
+node.  In each bucket all others are compared with one leader, which settles groups of copies.  The
+leader leaves, and buckets that still hold several classes go on with a bounded number of new
+leaders at a time, until none is left.  Pairs are skipped only where too few of a text's shingles
+occur in any other remaining text, so no possible link between two classes is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ BANDS = 24
 BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
 
-#: Buckets of up to this many remaining texts are compared in one step.
-SMALL_BUCKET = 8
+#: Texts of a bucket that all its others are compared with in one step after the first, about.
+LEADERS = 256
 
 _OWNER = np.uint64(44)  # bits of a shingle's hash kept beside the document's number
 
@@ -110,17 +112,38 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
+def shingle_sets(nodes: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The shingles of the given nodes, and of few others, one row per node: node, set.
+
+    A semi-join on a few hash values, bounded in number, keeps most unneeded sets out of the shuffle.
+    """
+    part = F.pmod(F.xxhash64("node"), F.lit(1 << 18))
+    needed = F.broadcast(nodes.select(part.alias("part")).distinct())
+    wanted = sketched.select("node", "shingles", part.alias("part")).join(needed, "part", "left_semi")
+    return wanted.groupBy("node").agg(F.first("shingles").alias("set"))
+
+
+def shared_shingles(nodes: DataFrame, sketched: DataFrame) -> DataFrame:
+    """For each of the distinct nodes, its number of shingles, size, and how many another of them has, shared."""
+    sets = shingle_sets(nodes, sketched).join(nodes, "node", "left_semi")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.divide(pc.binary_length(batch.column(1)), 4).to_numpy()
+            shingle = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).astype(np.int64)
+            owner = np.repeat(batch.column(0).to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(shingle)], ["node", "shingle"])
+
+    listed = map_batches(sets, spell, "node long, shingle long")
+    alone = listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = sets.select("node", (F.octet_length("set") / 4).cast("long").alias("size"))
+    return sizes.join(alone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def similar(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have the wanted Jaccard similarity."""
-    # A semi-join on a few hash values, bounded in number, keeps most unneeded sets out of the shuffle.
-    part = F.pmod(F.xxhash64("node"), F.lit(1 << 18))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(part.alias("part")).distinct()
-    sets = (
-        sketched.select("node", "shingles", part.alias("part"))
-        .join(F.broadcast(needed), "part", "left_semi")
-        .groupBy("node")
-        .agg(F.first("shingles").alias("set"))
-    )
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), sketched)
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b"
     )
@@ -160,40 +183,42 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     listed = sketched.select("node", F.explode("buckets").alias("bucket"))
     leaders = listed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
     leaders = leaders.where(F.col("lead") < F.col("last")).drop("last")
-    open_buckets = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "buckets-0")
-    pairs = open_buckets.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    links, labels, step = None, None, 0
+    members = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "members-0")
+    pairs = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+    members = members.where("node <> lead").drop("lead")
+    links, step = None, 0
     while True:
         found = kept(similar(kept(pairs, f"pairs-{step}"), sketched, similarity), f"links-{step}")
         links = found if links is None else links.unionByName(found)
         labels = kept(components(links, f"{folder}/components-{step}"), f"labels-{step}")
         step += 1
-        rest = open_buckets.where("node <> lead").select("node", "bucket").join(labels, "node", "left")
-        rest = rest.withColumn("label", F.coalesce("label", "node"))
-        ahead = rest.groupBy("bucket").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.min_by("label", "node").alias("lead_label"),
-            F.min("node").alias("lead"),
-            F.count("*").alias("members"),
+        rest = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        mixed = rest.groupBy("bucket").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")
         )
-        ahead = ahead.where(F.col("low") < F.col("high")).drop("low", "high")
-        open_buckets = kept(spread_join(rest, ahead, "bucket", by="node"), f"buckets-{step}")
-        if open_buckets.isEmpty():
+        mixed = mixed.where(F.col("low") < F.col("high")).drop("low", "high")
+        leads = F.pmod(F.xxhash64("node", F.lit(step)), F.col("members")) < LEADERS
+        members = kept(spread_join(rest, mixed, "bucket", by="node").withColumn("leads", leads), f"members-{step}")
+        if members.isEmpty():
             break
-        small = open_buckets.where(F.col("members") <= SMALL_BUCKET).select("bucket", "node", "label")
-        other = small.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-        crossed = small.withColumnRenamed("node", "a").join(other, "bucket")
-        crossed = crossed.where((F.col("a") > F.col("b")) & (F.col("label") != F.col("other"))).select("a", "b")
-        open_buckets = open_buckets.where(F.col("members") > SMALL_BUCKET)
-        led = open_buckets.where(F.col("label") != F.col("lead_label"))
-        pairs = crossed.unionByName(led.select(F.col("node").alias("a"), F.col("lead").alias("b"))).distinct()
+        if step == 1:
+            bounds = kept(shared_shingles(members.select("node").distinct(), sketched), "bounds")
+            members = members.join(bounds.where(F.col("shared") >= similarity * F.col("size")), "node")
+        ahead = members.where("leads").select(
+            "bucket", *(F.col(c).alias(f"lead_{c}") for c in ("node", "label", "size", "shared"))
+        )
+        common = F.least("shared", "lead_shared")
+        possible = common >= similarity * (F.col("size") + F.col("lead_size") - common)
+        # The join is told the conditions, so that impossible pairs are never made.
+        met = spread_join(members, ahead, "bucket", by="node").where(possible & (F.col("label") != F.col("lead_label")))
+        pairs = met.select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct()
+        members = members.where("not leads").select("node", "bucket", "size", "shared")
     nodes = sketched.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     firsts = nodes.groupBy("label").agg(F.min("first").alias("class_id"))
     classes = kept(spread_join(nodes.select("node", "label"), firsts, "label", by="node"), "classes")
     out = spread_join(sketched.select("doc_id", "node"), classes.select("node", "class_id"), "node", by="doc_id")
     out = kept(out.select("doc_id", "class_id"), "result")
-    for name in ("sketches", "classes", *(f"{x}-{k}" for k in range(step) for x in ("buckets", "pairs", "links", "labels"))):
+    for name in ("sketches", "classes", "bounds", f"members-{step}", *(f"{x}-{k}" for k in range(step) for x in ("members", "pairs", "links", "labels"))):
         remove_own_path(spark, f"{folder}/{name}")
     return out
