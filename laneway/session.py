@@ -38,10 +38,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="laneway-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="laneway-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

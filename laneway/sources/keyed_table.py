@@ -71,26 +71,19 @@ class Layout:
         return Layout(**raw)
 
     @staticmethod
-    def ranges_from_sample(
-        df: DataFrame, column: str, rows_per_range: int = 1_000_000, sample_per_range: int = 64
-    ) -> "Layout":
-        """A range layout on ``column`` whose split points come from the data.
-
-        About ``rows / rows_per_range`` ranges: a sample of roughly ``sample_per_range`` values
-        per range (never more than that many values per range reach the driver) is sorted and
-        cut at even positions.  Small inputs get a single range.
+    def ranges_from_sample(df: DataFrame, column: str, ranges: int = 8, per_range: int = 250) -> "Layout":
+        """A layout of ``ranges`` ranges of ``column``, the same number at every table size.
+
+        Split points cut a sample of about ``ranges * per_range`` values evenly; equal split
+        points, which only very small or uniform tables give, become one.
         """
-        rows = df.count()
-        ranges = max(1, rows // rows_per_range)
-        if ranges == 1:
-            return Layout("range", (column,))
-        fraction = min(1.0, ranges * sample_per_range / rows)
-        sample = sorted(
-            r[0] for r in df.select(column).where(F.col(column).isNotNull()).sample(fraction, seed=17).collect()
-        )
+        wanted = ranges * per_range
+        share = min(1.0, wanted / max(1, df.count()))
+        place = F.pmod(F.xxhash64(column), F.lit(1 << 30)) / (1 << 30)
+        values = df.select(column).where(F.col(column).isNotNull() & (place < share)).distinct()
+        sample = sorted(r[0] for r in values.collect())
         cuts = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
-        splits = tuple(sorted(set(cuts)))
-        return Layout("range", (column,), splits=splits)
+        return Layout("range", (column,), splits=tuple(sorted(set(cuts))))
 
     def partition_columns(self) -> list[str]:
         return (["_period"] if self.period_column else []) + ["_layout"]
@@ -207,8 +200,7 @@ class KeyedTable:
         if external:
             # An external table's DROP keeps its files; a static overwrite with nothing removes them.
             nothing = _empty_select(spark.table(name).schema.fields)
-            with _overwrite_mode(spark, "static"):
-                spark.sql(f"INSERT OVERWRITE TABLE {table.ident} {nothing}")
+            _writing_session(spark, "static").sql(f"INSERT OVERWRITE TABLE {table.ident} {nothing}")
         spark.sql(f"DROP TABLE IF EXISTS {table.ident}")
 
     def stored_columns(self) -> list[str]:
@@ -440,9 +432,15 @@ class KeyedTable:
             raise ValueError(op)
         try:
             report = self._report(refused, strict, op, on_missing)
-            self._rewrite(merged, touched, f"{staging}/merged", may_empty=op in ("delete", "replace"))
-        finally:
+        except Exception:  # nothing is written yet
             remove_own_path(spark, staging)
+            raise
+        try:
+            self._rewrite(merged, touched, f"{staging}/merged", may_empty=op in ("delete", "replace"))
+        except Exception as error:
+            # The overwrite may have removed old partitions; their rows are in the staged result.
+            raise RuntimeError(f"{op} on {self.name} failed; the merged rows are kept in {staging}/merged") from error
+        remove_own_path(spark, staging)
         return report
 
     def _report(self, refused: DataFrame, strict: bool, op: str, on_missing: str) -> MergeReport:
@@ -471,29 +469,23 @@ class KeyedTable:
         present = None
         if may_empty:
             present = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
-        with _overwrite_mode(spark, "dynamic"):
-            if present is None or present:
-                staged.select(*stored_order).write.insertInto(self.name, overwrite=True)
-            if present is None:
-                return
-            for row in touched:
-                values = tuple(row[c] for c in part_cols)
-                if values in present:
-                    continue
-                # A dynamic overwrite leaves partitions with no new rows as they were; clear them.
-                spec = ", ".join(f"{c}={v}" for c, v in zip(part_cols, values))
-                nothing = _empty_select([f for f in spark.table(self.name).schema.fields if f.name not in HELPERS])
-                spark.sql(f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) {nothing}")
-
-
-class _overwrite_mode:
-    def __init__(self, spark: SparkSession, mode: str):
-        self.spark, self.mode = spark, mode
-
-    def __enter__(self):
-        self.before = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.mode)
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.before)
-        return False
+        writer = _writing_session(spark)
+        if present is None or present:
+            writer.read.parquet(staging).select(*stored_order).write.insertInto(self.name, overwrite=True)
+        for row in touched if present is not None else ():
+            values = tuple(row[c] for c in part_cols)
+            if values in present:
+                continue
+            # A dynamic overwrite leaves partitions with no new rows as they were; clear them.
+            spec = ", ".join(f"{c}={v}" for c, v in zip(part_cols, values))
+            nothing = _empty_select([f for f in spark.table(self.name).schema.fields if f.name not in HELPERS])
+            writer.sql(f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) {nothing}")
+        spark.catalog.refreshTable(self.name)
+
+
+def _writing_session(spark: SparkSession, mode: str = "dynamic") -> SparkSession:
+    """A session of its own for one overwrite, so that concurrent writers cannot change its mode."""
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    return session

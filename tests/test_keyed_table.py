@@ -1,11 +1,13 @@
 """Keyed-table rules on the customer walkthrough and its edge cases."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import types as T
 
 from laneway.session import run_database
+from laneway.sources import keyed_table
 from laneway.sources.keyed_table import KeyedTable, KeyViolation, Layout
 
 SCHEMA = T.StructType(
@@ -151,11 +153,41 @@ def test_drop_removes_files(spark, tmp_path):
 
 def test_sampled_ranges_split_the_keys(spark):
     df = spark.createDataFrame([(f"k{i:05d}", i, "c") for i in range(4000)], ROWS_SCHEMA)
-    layout = Layout.ranges_from_sample(df, "name", rows_per_range=1000, sample_per_range=50)
+    layout = Layout.ranges_from_sample(df, "name", ranges=4)
     assert len(layout.splits) == 3 and list(layout.splits) == sorted(layout.splits)
     db = run_database(spark, "test")
     table = KeyedTable.create(spark, f"{db}.ranged", SCHEMA, ["name"], layout)
     table.insert(df)
     sizes = [r["count"] for r in spark.table(table.name).groupBy("_layout").count().collect()]
     assert len(sizes) == len(layout.splits) + 1 and sum(sizes) == 4000 and min(sizes) > 500
-    assert Layout.ranges_from_sample(df, "name").splits == ()
+    assert len(Layout.ranges_from_sample(df.limit(50), "name", ranges=4).splits) == 3
+
+
+def test_overlapping_writers_lose_no_rows(spark):
+    db = run_database(spark, "test")
+    tables = [KeyedTable.create(spark, f"{db}.t{k}", SCHEMA, ["name"], Layout("hash", ("name",), buckets=4)) for k in (0, 1)]
+    rows = [(f"k{i}", i, "c") for i in range(100)]
+
+    def write(table):
+        table.insert(spark.createDataFrame(rows, ROWS_SCHEMA))
+        for k in range(3):
+            table.upsert(spark.createDataFrame([(f"k{k}", -1, "d")], ROWS_SCHEMA))
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(write, tables))
+    assert [table.scan().count() for table in tables] == [100, 100]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_failed_overwrite_names_the_staged_rows(spark, monkeypatch):
+    db = run_database(spark, "test")
+    table = KeyedTable.create(spark, f"{db}.kept", SCHEMA, ["name"], Layout("range", ("name",)))
+    table.insert(spark.createDataFrame([("a", 1, "x")], ROWS_SCHEMA))
+
+    def lost(*_):
+        raise OSError("disk lost")
+
+    monkeypatch.setattr(keyed_table, "_writing_session", lost)
+    with pytest.raises(RuntimeError, match="are kept in") as failure:
+        table.upsert(spark.createDataFrame([("b", 2, "y")], ROWS_SCHEMA))
+    assert spark.read.parquet(str(failure.value).split("kept in ")[1]).count() == 2
