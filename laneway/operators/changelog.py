@@ -146,27 +146,33 @@ def rejected_changes(replayed: DataFrame, refused: DataFrame) -> DataFrame:
     return refused.select("change_id", "op", "name", "reason").unionByName(no_effect)
 
 
-def daily_counts(
-    base: DataFrame, replayed: DataFrame, day_col: str = "day", key: str = "name"
-) -> DataFrame:
-    """Per day: rows present after it, and keys inserted, removed or modified during it.
+def daily_deltas(replayed: DataFrame, day_col: str = "day", key: str = "name") -> DataFrame:
+    """Every key changed on a day with its state before and after that day.
 
-    ``replayed`` must have been ordered by ``(day, change_id)``.  Only keys changed on a day
-    can differ from the day before, so each day's counts come from its own changes; the
-    running number of present rows is the base count plus the running net insertions.
+    ``replayed`` must have been ordered by ``(day, change_id)``.
     """
-    per_key_day = replayed.groupBy(key, day_col).agg(
-        F.min_by(F.struct("present_before", "values_before"), F.col("change_id")).alias("_b"),
-        F.max_by(F.struct("present_after", "values_after"), F.col("change_id")).alias("_a"),
+    return replayed.groupBy(key, day_col).agg(
+        F.min_by(F.struct("present_before", "values_before"), F.col("change_id")).alias("before"),
+        F.max_by(F.struct("present_after", "values_after"), F.col("change_id")).alias("after"),
     )
-    before = F.col("_b.present_before")
-    after = F.col("_a.present_after")
-    same = F.col("_b.values_before").eqNullSafe(F.col("_a.values_after"))
-    per_day = per_key_day.groupBy(day_col).agg(
+
+
+def daily_counts(base: DataFrame, deltas: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
+    """Per day of ``days``: rows present after it, and keys inserted, removed or modified during it.
+
+    Only keys changed on a day can differ from the day before, so each day's counts come from
+    its own deltas; the running number of present rows is the base count plus the running net
+    insertions.  A day without any effective change counts no keys.
+    """
+    before = F.col("before.present_before")
+    after = F.col("after.present_after")
+    same = F.col("before.values_before").eqNullSafe(F.col("after.values_after"))
+    per_day = deltas.groupBy(day_col).agg(
         F.count_if(~before & after).alias("inserted"),
         F.count_if(before & ~after).alias("removed"),
         F.count_if(before & after & ~same).alias("modified"),
     )
+    per_day = days.join(per_day, day_col, "left").na.fill(0, ["inserted", "removed", "modified"])
     # One row per day reaches this window, so ordering all of them in one task is cheap.
     running = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, 0)
     counted = per_day.withColumn("_net", F.sum(F.col("inserted") - F.col("removed")).over(running))

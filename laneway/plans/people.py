@@ -70,7 +70,7 @@ def new_people_table(spark: SparkSession, layout: Layout | None = None, name: st
 
 def loaded_people_table(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> KeyedTable:
     """A new people table loaded with every stored row; by default laid out by name ranges
-    whose split points are sampled from the rows (one range per million rows)."""
+    whose split points are sampled from the rows."""
     rows = people(spark, data_dir)
     table = new_people_table(spark, layout or Layout.ranges_from_sample(rows, "name"))
     table.insert(rows)
@@ -420,23 +420,17 @@ def people_as_of(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
 def daily_snapshot_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per UTC day of the log, rows present after it and keys inserted, removed or modified.
 
-    Days apply in date order, changes within a day in commit order.  Each day's changed rows
-    (its snapshot delta: every changed name with its state after the day) are written to a
-    folder partitioned by day, so any day's snapshot is the base plus the deltas up to it.
+    Days apply in date order, changes within a day in commit order; a day whose changes were all
+    refused has a row too.  Each day's changed names, with their state before and after the day,
+    are written once to a folder partitioned by day.  Any day's snapshot is the base plus the
+    deltas up to it, and the counts are read from the same folder.
     """
     base, replayed, _ = _replayed(spark, data_dir, by_day=True)
-    target = out_dir or new_run_dir(spark, "people-daily")
-    deltas = replayed.groupBy("name", "day").agg(
-        F.max_by(F.struct("present_after", "values_after"), F.col("change_id")).alias("_a")
-    ).select(
-        "day",
-        "name",
-        F.col("_a.present_after").alias("present"),
-        F.col("_a.values_after.age").alias("age"),
-        F.col("_a.values_after.city").alias("city"),
-    )
-    deltas.write.mode("overwrite").partitionBy("day").parquet(f"{target}/deltas")
-    return changelog.daily_counts(base, replayed)
+    target = f"{out_dir or new_run_dir(spark, 'people-daily')}/deltas"
+    changelog.daily_deltas(replayed).write.mode("overwrite").partitionBy("day").parquet(target)
+    log = read_table(spark, data_dir, "people_changes").where(F.col("changed_at").isNotNull())
+    days = log.select(utc_date(F.col("changed_at")).alias("day")).distinct()
+    return changelog.daily_counts(base, spark.read.parquet(target), days)
 
 
 # --- Table definition ---------------------------------------------------------------------------
@@ -617,7 +611,9 @@ counts AS (
   SELECT day, count(*) FILTER (WHERE NOT b.p AND a.p) AS inserted, count(*) FILTER (WHERE b.p AND NOT a.p) AS removed,
          count(*) FILTER (WHERE b.p AND a.p AND b.v IS DISTINCT FROM a.v) AS modified
   FROM per_day GROUP BY day)
-SELECT day, CAST((SELECT count(*) FROM people) + sum(inserted - removed) OVER (ORDER BY day) AS BIGINT) AS present,
-       inserted, removed, modified
-FROM counts
+SELECT day, CAST((SELECT count(*) FROM people)
+                 + sum(coalesce(inserted, 0) - coalesce(removed, 0)) OVER (ORDER BY day) AS BIGINT) AS present,
+       coalesce(inserted, 0) AS inserted, coalesce(removed, 0) AS removed, coalesce(modified, 0) AS modified
+FROM (SELECT DISTINCT CAST(changed_at AS DATE) AS day FROM people_changes WHERE changed_at IS NOT NULL)
+LEFT JOIN counts USING (day)
 """
