@@ -285,9 +285,16 @@ FROM pts CROSS JOIN range(1, 13) AS ks(k) GROUP BY 1
 # --- Jobs ---------------------------------------------------------------------------------------
 
 
-def parse_readings_job(spark: SparkSession, data_dir: str, mode: str = "lenient") -> DataFrame:
-    """Every topic row whose payload parses, re-read copies included, as typed readings."""
-    readings, _ = parse_readings(topic(spark, data_dir), mode=mode)
+def parse_readings_job(
+    spark: SparkSession, data_dir: str, mode: str = "lenient", quarantine_dir: str | None = None
+) -> DataFrame:
+    """Every topic row whose payload parses, re-read copies included, as typed readings.
+
+    In lenient mode the other rows are written to a quarantine folder; strict mode fails on them.
+    """
+    readings, refused = parse_readings(topic(spark, data_dir), mode=mode)
+    if mode == "lenient":
+        refused.write.parquet(quarantine_dir or new_run_dir(spark, "readings-quarantine"))
     return readings.select(*RECORD_ID, "msg_key", "measurement_time", "number_of_vehicles")
 
 
