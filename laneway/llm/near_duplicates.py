@@ -7,10 +7,12 @@ probability Jaccard similarity of the documents.  Documents that agree in a whol
 are candidates; a pair is linked when the exact Jaccard similarity of its shingles is high enough.
 
 Groups of copies may be very large, so pairs within a bucket are never listed.  Equal texts are one
-node.  In each bucket all others are compared with one leader, which settles groups of copies.  The
-leader leaves, and buckets that still hold several classes go on with a bounded number of new
-leaders at a time, until none is left.  Pairs are skipped only where too few of a text's shingles
-occur in any other remaining text, so no possible link between two classes is lost.
+node.  In each bucket all others are compared with one leader, which settles groups of copies.
+Buckets that still hold several classes go on with a bounded number of leaders, which joins most of
+a large family.  In what then remains mixed, texts outside a bucket's largest class are compared
+with all others a block at a time inside a task, and only classes found to be linked come out.
+Texts are skipped only where too few of their shingles occur in any other remaining text, so no
+possible link between two classes is lost.
 """
 
 from __future__ import annotations
@@ -35,8 +37,11 @@ BANDS = 24
 BAND_SIZE = 5
 REGISTERS = BANDS * BAND_SIZE
 
-#: Texts of a bucket that all its others are compared with in one step after the first, about.
-LEADERS = 256
+#: Texts of a mixed bucket that all its others are compared with in the second step, about.
+LEADERS = 16
+
+#: Shingles and texts of a block in the last step, about.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 14, 128
 
 _OWNER = np.uint64(44)  # bits of a shingle's hash kept beside the document's number
 
@@ -165,6 +170,67 @@ def similar(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFra
     return map_batches(both.select("a", "b", "left", "right"), verify, "a long, b long")
 
 
+def mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members (node, bucket) of buckets with several classes.
+
+    Adds each one's label, and the bucket's number of members and the label of its largest class, main.
+    """
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    classes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(
+        F.sum("n").alias("members"), F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("classes")
+    )
+    return spread_join(labelled, mixed.where("classes > 1").drop("classes"), "bucket", by="node")
+
+
+def blocks(texts: DataFrame, name: str) -> DataFrame:
+    """Packs the texts (bucket, node, label, set) of each bucket into blocks of bounded size: bucket, ``name``_block, ``name``."""
+    size = F.octet_length("set") / 4
+    needed = texts.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.sum(size) / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks")
+    )
+    dealt = spread_join(texts, needed.withColumn("blocks", F.greatest("blocks", F.lit(1))), "bucket", by="node")
+    block = F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")).alias(f"{name}_block")
+    return dealt.groupBy("bucket", block).agg(F.collect_list(F.struct("label", "set")).alias(name))
+
+
+def linked_classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of labels with similar texts in one bucket, for texts (bucket, node, label, main, set)."""
+    columns = ["bucket", "node", "label", "set"]
+    strays = blocks(texts.where("label <> main").select(columns), "strays")
+    met = spread_join(blocks(texts.select(columns), "others"), strays, "bucket", by="others_block")
+
+    def unpack(texts: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        labels, sets = texts.values.flatten()
+        sizes = pc.divide(pc.binary_length(sets), 4).to_numpy()
+        words = np.frombuffer(b"".join(sets.to_pylist()), np.uint32)
+        return labels.to_numpy(), sizes, words, np.repeat(np.arange(len(sizes)), sizes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for left, right in zip(batch.column(0), batch.column(1)):
+                (a, a_size, a_words, a_owner), (b, b_size, b_words, b_owner) = unpack(left), unpack(right)
+                common = np.intersect1d(a_words, b_words)
+                if not len(common):
+                    continue
+                tables = []
+                for labels, words, owner in ((a, a_words, a_owner), (b, b_words, b_owner)):
+                    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+                    hit = common[at] == words
+                    table = np.zeros((len(labels), len(common)), np.float32)
+                    table[owner[hit], at[hit]] = 1
+                    tables.append(table)
+                shared = tables[0] @ tables[1].T
+                alike = shared >= similarity * (a_size[:, None] + b_size - shared.astype(np.float64))
+                x, y = np.nonzero(alike & (a[:, None] != b))
+                found.append(np.unique(np.stack([np.minimum(a[x], b[y]), np.maximum(a[x], b[y])], axis=1), axis=0))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return map_batches(met.select("strays", "others"), compare, "a long, b long").distinct()
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: columns doc_id and class_id, the smallest doc_id of the class.
 
@@ -185,40 +251,34 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     leaders = leaders.where(F.col("lead") < F.col("last")).drop("last")
     members = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "members-0")
     pairs = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    members = members.where("node <> lead").drop("lead")
-    links, step = None, 0
-    while True:
-        found = kept(similar(kept(pairs, f"pairs-{step}"), sketched, similarity), f"links-{step}")
-        links = found if links is None else links.unionByName(found)
-        labels = kept(components(links, f"{folder}/components-{step}"), f"labels-{step}")
-        step += 1
-        rest = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = rest.groupBy("bucket").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")
-        )
-        mixed = mixed.where(F.col("low") < F.col("high")).drop("low", "high")
-        leads = F.pmod(F.xxhash64("node", F.lit(step)), F.col("members")) < LEADERS
-        members = kept(spread_join(rest, mixed, "bucket", by="node").withColumn("leads", leads), f"members-{step}")
-        if members.isEmpty():
-            break
-        if step == 1:
-            bounds = kept(shared_shingles(members.select("node").distinct(), sketched), "bounds")
-            members = members.join(bounds.where(F.col("shared") >= similarity * F.col("size")), "node")
-        ahead = members.where("leads").select(
-            "bucket", *(F.col(c).alias(f"lead_{c}") for c in ("node", "label", "size", "shared"))
-        )
-        common = F.least("shared", "lead_shared")
-        possible = common >= similarity * (F.col("size") + F.col("lead_size") - common)
-        # The join is told the conditions, so that impossible pairs are never made.
-        met = spread_join(members, ahead, "bucket", by="node").where(possible & (F.col("label") != F.col("lead_label")))
-        pairs = met.select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct()
-        members = members.where("not leads").select("node", "bucket", "size", "shared")
+    links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0")
+    labels = kept(components(links, f"{folder}/components-0"), "labels-0")
+
+    # The same texts lead in all their buckets as far as possible, so pairs repeat and are few.
+    place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20))
+    members = mixed_buckets(members.where("node <> lead").drop("lead"), labels)
+    members = kept(members.withColumn("leads", place * F.col("members") < LEADERS << 20), "members-1")
+    ahead = members.where("leads").select("bucket", F.col("node").alias("lead"), F.col("label").alias("lead_label"))
+    met = spread_join(members, ahead, "bucket", by="node").where("label <> lead_label")
+    pairs = met.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+    links = links.unionByName(kept(similar(kept(pairs, "pairs-1"), sketched, similarity), "links-1"))
+    labels = kept(components(links, f"{folder}/components-1"), "labels-1")
+
+    members = kept(mixed_buckets(members.where("not leads").select("node", "bucket"), labels), "members-2")
+    bounds = shared_shingles(members.select("node").distinct(), sketched)
+    possible = kept(bounds.where(F.col("shared") >= similarity * F.col("size")).select("node"), "possible")
+    sets = shingle_sets(possible, sketched).join(possible, "node", "left_semi")
+    texts = kept(members.join(sets, "node"), "texts")
+    links = links.unionByName(kept(linked_classes(texts, similarity), "links-2"))
+    labels = kept(components(links, f"{folder}/components-2"), "labels-2")
+
     nodes = sketched.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     firsts = nodes.groupBy("label").agg(F.min("first").alias("class_id"))
     classes = kept(spread_join(nodes.select("node", "label"), firsts, "label", by="node"), "classes")
     out = spread_join(sketched.select("doc_id", "node"), classes.select("node", "class_id"), "node", by="doc_id")
     out = kept(out.select("doc_id", "class_id"), "result")
-    for name in ("sketches", "classes", "bounds", f"members-{step}", *(f"{x}-{k}" for k in range(step) for x in ("members", "pairs", "links", "labels"))):
+    steps = (f"{x}-{k}" for x in ("members", "links", "labels", "components") for k in range(3))
+    for name in ("sketches", "classes", "possible", "texts", "pairs-0", "pairs-1", *steps):
         remove_own_path(spark, f"{folder}/{name}")
     return out

@@ -51,6 +51,28 @@ def test_near_copies_share_a_class(spark):
     assert found[10] == 10 and found[11] == found[12] == 11 and found[13] == found[14] == 13
 
 
+def test_large_family_equals_brute_force(spark):
+    """Made-up variants of one text, most of them near the similarity that links two."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for at in rng.choice(120, rng.integers(1, 5), replace=False):
+            words[at] = f"x{rng.integers(3)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(116)} for t in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs(spark, texts)).collect()}
+    assert len(set(expected)) > 1
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.duplicate_classes(none).count() == 0
