@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneway.llm.cluster import map_batches, spread_join
@@ -254,12 +254,17 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0")
     labels = kept(components(links, f"{folder}/components-0"), "labels-0")
 
-    # The same texts lead in all their buckets as far as possible, so pairs repeat and are few.
+    # The same texts lead in all their buckets as far as possible, and a pair is made in the first bucket it shares.
+    buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
     place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20))
     members = mixed_buckets(members.where("node <> lead").drop("lead"), labels)
     members = kept(members.withColumn("leads", place * F.col("members") < LEADERS << 20), "members-1")
-    ahead = members.where("leads").select("bucket", F.col("node").alias("lead"), F.col("label").alias("lead_label"))
-    met = spread_join(members, ahead, "bucket", by="node").where("label <> lead_label")
+    ahead = members.where("leads").select(
+        "bucket", F.col("node").alias("lead"), F.col("label").alias("lead_label"), buckets.alias("lead_buckets")
+    )
+    met = spread_join(members.withColumn("buckets", buckets), ahead, "bucket", by="node").where(
+        "label <> lead_label and bucket = array_min(array_intersect(buckets, lead_buckets))"
+    )
     pairs = met.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
     links = links.unionByName(kept(similar(kept(pairs, "pairs-1"), sketched, similarity), "links-1"))
     labels = kept(components(links, f"{folder}/components-1"), "labels-1")
