@@ -357,6 +357,29 @@ QUALIFY row_number() OVER (PARTITION BY name ORDER BY change_id DESC) = 1
 """
 
 
+PEOPLE_KEY_VARIANTS_SQL = """
+WITH names AS (
+  SELECT name, bool_or(stored) AS stored, CAST(count(DISTINCT change_id) AS BIGINT) AS changes
+  FROM (SELECT name, true AS stored, NULL AS change_id FROM people
+        UNION ALL SELECT name, false, change_id FROM people_changes)
+  WHERE name IS NOT NULL GROUP BY name)
+SELECT lower(trim(name, ' ')) AS plain_form, name, stored, changes FROM names
+QUALIFY count(*) OVER (PARTITION BY lower(trim(name, ' '))) > 1
+"""
+
+
+def people_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, stored or changed, that differ from another one only by case or spaces around them."""
+    stored = people(spark, data_dir).select("name", F.lit(True).alias("stored"), F.lit(0).cast("long").alias("changes"))
+    changed = changes(spark, data_dir).groupBy("name").agg(F.lit(False).alias("stored"), F.count("*").alias("changes"))
+    names = stored.unionByName(changed).where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.max("stored").alias("stored"), F.sum("changes").alias("changes")
+    )
+    names = names.select(F.lower(F.trim("name")).alias("plain_form"), "name", "stored", "changes")
+    shared = names.groupBy("plain_form").agg(F.count("*").alias("names")).where("names > 1")
+    return names.join(shared, "plain_form", "left_semi")
+
+
 def _replayed(spark: SparkSession, data_dir: str, until=None, by_day: bool = False):
 
     log = read_table(spark, data_dir, "people_changes")

@@ -7,6 +7,8 @@ same result over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,6 +240,37 @@ SELECT pairs.group_id, pairs.topic, pairs.topic_partition, pos.committed_offset,
 FROM pairs LEFT JOIN pos USING (group_id, topic, topic_partition)
 """
 
+CONSUMER_START_POSITIONS_SQL = """
+WITH pos AS (
+  SELECT group_id, topic, topic_partition, arg_max(committed_offset, (committed_at, committed_offset)) AS p
+  FROM consumer_offsets GROUP BY ALL),
+ends AS (SELECT topic, topic_partition, min(record_offset) AS lo, max(record_offset) AS hi FROM traffic_messages GROUP BY ALL),
+parts AS (SELECT topic, topic_partition FROM ends UNION SELECT topic, topic_partition FROM pos),
+pairs AS (SELECT * FROM (SELECT DISTINCT group_id, topic FROM pos) JOIN parts USING (topic))
+SELECT group_id, topic, topic_partition,
+  CAST(CASE WHEN p IS NULL OR p > hi + 1 THEN -1 WHEN p < lo THEN lo ELSE p END AS BIGINT) AS start_offset,
+  CASE WHEN p IS NULL THEN 'no_commit' WHEN p < lo THEN 'expired' WHEN p > hi + 1 THEN 'beyond_end' ELSE 'committed' END AS reason
+FROM pairs LEFT JOIN pos USING (group_id, topic, topic_partition) LEFT JOIN ends USING (topic, topic_partition)
+"""
+
+CONGESTION_EPISODES_SQL = READINGS_SQL + """
+, r AS (SELECT msg_key, measurement_time AS t, number_of_vehicles AS v FROM readings WHERE msg_key IS NOT NULL),
+usual AS (SELECT msg_key, sum(v) AS s, count(*) AS n FROM r GROUP BY msg_key),
+marked AS (SELECT msg_key, t, max(v) AS v, max(v) * any_value(n) >= 2 * any_value(s) AS busy
+           FROM r JOIN usual USING (msg_key) GROUP BY msg_key, t),
+before AS (SELECT *, lag(t) OVER w AS t0, lag(busy) OVER w AS busy0 FROM marked WINDOW w AS (PARTITION BY msg_key ORDER BY t)),
+runs AS (SELECT *, sum(CASE WHEN busy AND busy0 AND t - t0 <= 300000 THEN 0 ELSE 1 END)
+                   OVER (PARTITION BY msg_key ORDER BY t) AS run FROM before)
+SELECT msg_key, min(t) AS started, max(t) AS ended, count(*) AS readings, max(v) AS peak
+FROM runs WHERE busy GROUP BY msg_key, run HAVING max(t) - min(t) >= 300000
+"""
+
+ARCHIVE_LIVE_READINGS_SQL = READINGS_SQL + """
+SELECT msg_key AS station, measurement_time, number_of_vehicles FROM readings
+WHERE number_of_vehicles BETWEEN 0 AND 99 AND measurement_time BETWEEN 1000000000000 AND 9999999999999
+EXCEPT SELECT station, measurement_time, number_of_vehicles FROM traffic_readings
+"""
+
 OFFSET_REWINDS_SQL = """
 WITH c AS (SELECT DISTINCT group_id, topic, topic_partition, committed_at, committed_offset FROM consumer_offsets),
 p AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, topic_partition
@@ -350,6 +383,24 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.consumer_lag(read_table(spark, data_dir, "consumer_offsets"), topic(spark, data_dir))
 
 
+def consumer_start_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where each consumer group must start on every partition after a restart.
+
+    The same positions are written as Kafka's ``startingOffsets``, one JSON text for each group.
+    """
+    target = out_dir or new_run_dir(spark, "start-positions")
+    starts = reports.start_positions(read_table(spark, data_dir, "consumer_offsets"), topic(spark, data_dir))
+    starts.write.parquet(f"{target}/positions")
+    starts = spark.read.parquet(f"{target}/positions")
+    reports.kafka_start_offsets(starts).write.parquet(f"{target}/kafka")
+    return starts
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of five minutes or more in which a sensor counted at least twice its mean without a break."""
+    return reports.congestion_episodes(distinct_readings(topic(spark, data_dir), extra_cols=("msg_key",)))
+
+
 def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.offset_rewinds(read_table(spark, data_dir, "consumer_offsets"))
 
@@ -504,6 +555,34 @@ def validate_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, failed.unionByName(dups)
 
 
+def append_live_readings(records: DataFrame, archive_path: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Appends the topic's clean readings to a stored archive and returns those that it did not hold.
+
+    Equal readings count as one, and a reading without a sensor equals another one without.  Loading
+    the same records again adds nothing.
+    """
+    spark = records.sparkSession
+    columns = ARCHIVE_COLUMNS[:3]
+    live = distinct_readings(records, extra_cols=("msg_key",)).withColumnRenamed("msg_key", "station").where(
+        F.col("number_of_vehicles").between(0, 99)
+        & F.col("measurement_time").between(1_000_000_000_000, 9_999_999_999_999)
+    )
+    stored = spark.read.parquet(archive_path).select(*columns).distinct()
+    staged = f"{new_run_dir(spark, 'live-readings')}/new"
+    live.select(*columns).subtract(stored).write.parquet(staged)
+    new = spark.read.parquet(staged)
+    stamped = new.withColumn("loaded_at", F.lit(loaded_at or datetime.now(timezone.utc)))
+    stamped.write.mode("append").parquet(archive_path)
+    return new
+
+
+def archive_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the topic's clean readings into a copy of the archive; returns the readings it lacked."""
+    archive = f"{new_run_dir(spark, 'archive')}/traffic_readings"
+    readings_archive(spark, data_dir).select(*ARCHIVE_COLUMNS).write.parquet(archive)
+    return append_live_readings(topic(spark, data_dir), archive)
+
+
 def readings_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the archive: clean rows to a validated folder, failing rows with reasons to a
     quarantine folder; returns the quarantine."""
