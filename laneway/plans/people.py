@@ -347,6 +347,37 @@ def keyed_table_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * EXCEPT (_layout) FROM {table.ident}")
 
 
+REOPEN_KEYED_TABLE_SQL = f"""
+SELECT *, CAST(0 AS BIGINT) AS visit_count, CASE WHEN name IN (SELECT name FROM people) THEN 1 END AS loyalty_tier
+FROM ({UPSERT_ROWS_SQL})
+"""
+
+
+def widened_people_table(spark: SparkSession, data_dir: str, location: str) -> KeyedTable:
+    """The people table stored at ``location`` with two added columns, every person in tier 1."""
+    rows = people(spark, data_dir)
+    layout = Layout.ranges_from_sample(rows, "name")
+    table = KeyedTable.create(spark, f"{run_database(spark)}.people_table", PEOPLE_SCHEMA, ["name"], layout, location)
+    table.insert(rows)
+    table.add_columns([VISIT_COUNT, LOYALTY_TIER])
+    table.update(table.scan().select("name", F.lit(1).alias("loyalty_tier")))
+    return table
+
+
+def upsert_reopened_people(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Opens the people table from its location alone, and upserts rows that lack its added columns."""
+    table = KeyedTable.open(spark, f"{run_database(spark)}.people_table", location)
+    table.upsert(offered(spark, data_dir, "upsert"), order_by="change_id", strict=False)
+    return table.scan()
+
+
+def reopen_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores a widened people table, then changes it through a catalog entry made from its location."""
+    location = new_run_dir(spark, "people-stored")
+    widened_people_table(spark, data_dir, location)
+    return upsert_reopened_people(spark, data_dir, location)
+
+
 # --- Change-log application ---------------------------------------------------------------------
 
 

@@ -19,6 +19,9 @@ The layout is a partition column computed from the key alone: ``_layout`` is a h
 partitions are known without reading the table.  An optional ``_period`` partition (key time
 floored to a period) keeps time-keyed tables from rewriting their whole history.  Files are
 sorted by key inside each partition, so point lookups skip files by their min/max statistics.
+
+A table with a location of its own also keeps its definition there, below ``_definition``, one
+version for each change of its columns.  A session with another catalog opens it from that alone.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ PROP_KEY = "laneway.key"
 PROP_NOT_NULL = "laneway.not_null"
 PROP_LAYOUT = "laneway.layout"
 PROP_DEFAULTS = "laneway.defaults"
+PROP_LOCATION = "laneway.location"
 
 
 class KeyViolation(ValueError):
@@ -141,6 +145,7 @@ class KeyedTable:
         self.not_null = json.loads(props.get(PROP_NOT_NULL, "[]"))
         self.layout = Layout.from_json(props[PROP_LAYOUT])
         self.defaults = json.loads(props.get(PROP_DEFAULTS, "{}"))
+        self.location = props.get(PROP_LOCATION)
 
     # --- catalog -------------------------------------------------------------------------------
 
@@ -165,16 +170,42 @@ class KeyedTable:
 
         Columns declared ``nullable=False`` are recorded as NOT NULL (declare key columns so
         unless a NULL key is meant to be a key value of its own).  With a
-        ``location`` the table is external; reopening a location from an earlier session
-        recovers its partitions.
+        ``location`` the table is external; a table stored there by an earlier session is opened
+        with its own definition and rows.
         """
+        if location and not KeyedTable.exists(spark, name) and path_exists(spark, f"{location}/_definition"):
+            return KeyedTable.open(spark, name, location)
         layout = layout or Layout("hash", tuple(key))
         if not layout.columns:
             layout = Layout(layout.kind, tuple(key), layout.buckets, layout.splits, layout.period_column, layout.period_ms)
         not_null = [f.name for f in schema.fields if not f.nullable]
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        helpers = (["_period BIGINT"] if layout.period_column else []) + ["_layout INT"]
+        columns = [(f.name, f.dataType.simpleString()) for f in schema.fields]
         props = {PROP_KEY: json.dumps(key), PROP_NOT_NULL: json.dumps(not_null), PROP_LAYOUT: layout.to_json()}
+        table = KeyedTable._register(spark, name, columns, props, location)
+        if table.location and not path_exists(spark, f"{table.location}/_definition"):
+            table._keep_definition()
+        return table
+
+    @staticmethod
+    def open(spark: SparkSession, name: str, location: str) -> "KeyedTable":
+        """Register the table stored at ``location`` as ``name``: its key, columns, defaults and layout
+        come from the definition kept with its files."""
+        versions = spark.read.schema("version int, columns string, props string").json(f"{location}/_definition")
+        latest = versions.orderBy(F.desc("version")).first()
+        return KeyedTable._register(spark, name, json.loads(latest.columns), json.loads(latest.props), location)
+
+    @staticmethod
+    def _register(
+        spark: SparkSession, name: str, columns: list[tuple[str, str]], props: dict[str, str], location: str | None
+    ) -> "KeyedTable":
+        layout = Layout.from_json(props[PROP_LAYOUT])
+        defaults = json.loads(props.get(PROP_DEFAULTS, "{}"))
+        cols = ", ".join(
+            f"{_quote(c)} {sql_type}" + (f" DEFAULT {defaults[c]}" if c in defaults else "") for c, sql_type in columns
+        )
+        helpers = (["_period BIGINT"] if layout.period_column else []) + ["_layout INT"]
+        if location:
+            props = props | {PROP_LOCATION: location}
         prop_sql = ", ".join(f"{_sql_text(k)}={_sql_text(v)}" for k, v in props.items())
         ident = ".".join(_quote(p) for p in name.split("."))
         where = f" LOCATION {_sql_text(location)}" if location else ""
@@ -187,6 +218,23 @@ class KeyedTable:
             spark.sql(f"MSCK REPAIR TABLE {ident}")
         return KeyedTable(spark, name)
 
+    def _keep_definition(self) -> None:
+        """Adds the table's present definition to its folder; earlier versions stay."""
+        path = f"{self.location}/_definition"
+        schema = "version int, columns string, props string"
+        version = 0
+        if path_exists(self.spark, path):
+            version = self.spark.read.schema(schema).json(path).agg(F.max("version")).first()[0] + 1
+        columns = [(f.name, f.dataType.simpleString()) for f in self.schema().fields]
+        props = {
+            PROP_KEY: json.dumps(self.key),
+            PROP_NOT_NULL: json.dumps(self.not_null),
+            PROP_LAYOUT: self.layout.to_json(),
+            PROP_DEFAULTS: json.dumps(self.defaults),
+        }
+        row = self.spark.createDataFrame([(version, json.dumps(columns), json.dumps(props))], schema)
+        row.coalesce(1).write.mode("append").json(path)
+
     @staticmethod
     def drop(spark: SparkSession, name: str) -> None:
         """Remove the table with its rows and files; a missing table is not an error."""
@@ -296,6 +344,8 @@ class KeyedTable:
         prop_sql = ", ".join(f"{_sql_text(k)}={_sql_text(v)}" for k, v in props.items())
         self.spark.sql(f"ALTER TABLE {self.ident} SET TBLPROPERTIES ({prop_sql})")
         self.defaults, self.not_null = defaults, not_null
+        if self.location:
+            self._keep_definition()
 
     # --- mutations -----------------------------------------------------------------------------
 
