@@ -519,6 +519,9 @@ def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVE_COLUMNS = ["station", "measurement_time", "number_of_vehicles", "loaded_at"]
 
+#: Copies of one row that a task writes to the quarantine at a time.
+COPIES_PER_BLOCK = 100_000
+
 
 def validate_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) for the typed readings archive.
@@ -526,10 +529,8 @@ def validate_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     Checks in order, the first failing one giving the reason: ``null_time``, ``null_count``,
     ``bad_count`` (outside 0..99), ``bad_time`` (not 13-digit epoch ms) and ``duplicate``
     (a further copy of a row passing the earlier checks; one copy of each group stays clean).
-    Copies are told apart by a row id; each group keeps its least id, found by an aggregate,
-    and the other copies are matched back with a null-safe join, which AQE splits when one
-    group is very large.  The ids come from the position in a deterministic file scan, so both
-    branches (and any retried task) assign the same ids.
+    Equal rows are counted, and the quarantine gets one row less than the count.  Those of a large
+    group are written out in blocks by many tasks.
     """
     t, n = F.col("measurement_time"), F.col("number_of_vehicles")
     reason = (
@@ -540,18 +541,16 @@ def validate_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     checked = archive.select(*ARCHIVE_COLUMNS).withColumn("reason", reason)
     failed = checked.where(F.col("reason").isNotNull())
-    passing = checked.where(F.col("reason").isNull()).drop("reason").withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    keep = passing.groupBy(*ARCHIVE_COLUMNS).agg(F.min("_rid").alias("_keep"))
-    matched = passing.alias("p").join(
-        keep.alias("k"),
-        [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ARCHIVE_COLUMNS],
-    )
-    dups = matched.where(F.col("p._rid") != F.col("k._keep")).select(
-        *[F.col(f"p.{c}").alias(c) for c in ARCHIVE_COLUMNS], F.lit("duplicate").alias("reason")
+    groups = checked.where(F.col("reason").isNull()).groupBy(*ARCHIVE_COLUMNS).agg(F.count("*").alias("_copies"))
+    last = F.col("_copies") - 2
+    blocks = groups.where("_copies > 1").withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_BLOCK).cast("long")))
     )
-    clean = keep.drop("_keep")
+    block_end = F.least(last, F.col("_block") + COPIES_PER_BLOCK - 1)
+    dups = blocks.repartition(*ARCHIVE_COLUMNS, "_block").select(
+        *ARCHIVE_COLUMNS, F.lit("duplicate").alias("reason"), F.explode(F.sequence("_block", block_end)).alias("_copy")
+    ).drop("_copy")
+    clean = groups.drop("_copies")
     return clean, failed.unionByName(dups)
 
 

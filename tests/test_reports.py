@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from laneway.operators import reports
 from laneway.operators.scans import with_greatest_so_far
-from laneway.plans.traffic import append_live_readings
+from laneway.plans import traffic
 from laneway.sources.topic import RECORD_ID
 
 HOUR = 3_600_000
@@ -61,9 +61,18 @@ def test_loading_live_readings_again_adds_nothing(spark, tmp_path):
             f"{c} {t}" for c, t in zip([*RECORD_ID, "msg_key", "value"], ["string", "int", "long", "string", "string"])
         )
     )
-    assert {tuple(r) for r in append_live_readings(records, archive).collect()} == {
+    assert {tuple(r) for r in traffic.append_live_readings(records, archive).collect()} == {
         (None, 1714953600000, 5), ("a", 1714953600000, 4)
     }
-    assert append_live_readings(records, archive).count() == 0
+    assert traffic.append_live_readings(records, archive).count() == 0
     stored = spark.read.parquet(archive)
     assert stored.count() == 4 and stored.where("loaded_at is not null").count() == 2
+
+
+def test_further_copies_of_archive_rows_are_set_aside_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "COPIES_PER_BLOCK", 3)
+    rows = [("a", 1714953600000, 4, None)] * 8 + [(None, 1714953600000, 4, None)] * 2 + [("b", 1714953600000, 4, None)]
+    archive = spark.createDataFrame(rows, "station string, measurement_time long, number_of_vehicles int, loaded_at timestamp")
+    clean, quarantine = traffic.validate_archive(archive)
+    assert sorted(str(r.station) for r in clean.collect()) == ["None", "a", "b"]
+    assert sorted(str(r.station) for r in quarantine.collect()) == ["None"] + ["a"] * 7
