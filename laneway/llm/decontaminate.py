@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, names and units are replaced by typed placeholders.  Windows of
 template words are joined by hash between documents and benchmark items.  An item counts as leaked
-when enough of its windows occur in a document and its slots are filled consistently: one value of
-the item always stands for one value of the document.
+when enough of its windows occur in a document and its slots are filled consistently: within one
+occurrence, a value of the item always stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneway.llm.cluster import map_batches
+from laneway.llm.cluster import map_batches, spread_join
 from laneway.llm.text import (
     BYTE_CODES,
     LOWER,
@@ -56,9 +56,10 @@ _UNITS = np.sort(np.array([_hash_of(u) for u in UNITS.split()], np.uint64))
 
 
 def template_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, document, first word, slot values and slot places of every window of a chunk.
+    """Hash, document, place, slot values and slot places of every window of a chunk.
 
-    Slot values are the hashes of the words behind placeholders, 0 for fixed words.
+    Slot values are the hashes of the words behind placeholders, 0 for fixed words.  Places count
+    words from a start that depends on the text, so those of two texts with one id lie far apart.
     """
     found = tokens(chunk, WORDS_AND_MARKS)
     word = found.kinds == 1
@@ -82,8 +83,9 @@ def template_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     whole = (owners[first] == owners[first + WINDOW - 1]) & (sums[first + WINDOW] - sums[first] >= FIXED)
     first = first[whole]
     hashes = span_hashes(prefix_sums(mix(code)), first, first + WINDOW)
-    begin = np.searchsorted(owners, np.arange(chunk.rows))
-    return hashes, owners[first], first - begin[owners[first]], values, first
+    begin = np.searchsorted(owners, np.arange(chunk.rows + 1))
+    start = (span_hashes(prefix_sums(own), begin[:-1], begin[1:]) >> np.uint64(34) << np.uint64(32)).astype(np.int64)
+    return hashes, owners[first], first + (start - begin[:-1])[owners[first]], values, first
 
 
 def _bits(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,30 +134,94 @@ def _filter(items: DataFrame) -> np.ndarray:
     return whole
 
 
+def _struct_lists(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows, places and slots, one row of ``WINDOW`` each, of every list of matches."""
+    offsets, inner = column.offsets.to_numpy(), column.values
+    windows, places = (inner.field(name).to_numpy(zero_copy_only=False) for name in ("window", "place"))
+    slots = inner.field("slots").flatten().to_numpy(zero_copy_only=False).reshape(-1, WINDOW)
+    for a, b in zip(offsets, offsets[1:]):
+        yield windows[a:b], places[a:b], slots[a:b]
+
+
+def _fill(item_slots: np.ndarray, slots: np.ndarray, known: dict[int, int]) -> dict[int, int] | None:
+    """``known`` with the document's value for each value of the item, or None if one value stands for two."""
+    used = item_slots != 0
+    pairs = np.unique(np.stack([item_slots[used], slots[used]]), axis=1).T.tolist()
+    filled = dict(known)
+    return filled if all(filled.setdefault(a, b) == b for a, b in pairs) else None
+
+
+def best_occurrence(
+    item: tuple[np.ndarray, np.ndarray, np.ndarray], found: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> tuple[float, bool] | None:
+    """Coverage of an item by a document's matching windows, and whether it is reworded; None if it is not leaked.
+
+    If all matches together contradict each other, each occurrence is judged alone: the matches
+    that lie equally far from their places in the item, and then those shifted against them by
+    added or missing words, as far as they agree.
+    """
+    order = np.lexsort((*item[2].T[::-1], item[0]))
+    windows, places, slots = (x[order] for x in item)
+    total = len(np.unique(windows))
+    first, last = np.searchsorted(windows, found[0]), np.searchsorted(windows, found[0], "right")
+
+    def judged(hits: int, filled: dict[int, int]) -> tuple[float, bool] | None:
+        enough = hits >= COVERAGE * total or hits >= ENOUGH_WINDOWS
+        return (hits / total, any(a != b for a, b in filled.items())) if enough else None
+
+    filled = _fill(slots[first], found[2], {})
+    if filled is not None:
+        return judged(len(np.unique(found[0])), filled)
+    times = last - first
+    match = np.repeat(np.arange(len(times)), times)
+    own = np.arange(len(match)) - np.repeat(np.cumsum(times) - times, times) + first[match]
+    shift = found[1][match] - places[own]
+    order = np.argsort(shift, kind="stable")
+    pieces = []
+    for part in np.split(order, np.flatnonzero(np.diff(shift[order])) + 1):
+        filled = _fill(slots[own[part]], found[2][match[part]], {})
+        if filled is not None:
+            pieces.append((int(shift[part[0]]), set(windows[own[part]].tolist()), filled))
+    results = [judged(len(hits), filled) for _, hits, filled in pieces]
+    if not any(results):
+        reach = len(windows) + WINDOW
+        shifts = np.array([x[0] for x in pieces], np.int64)
+        for at, hits, filled in pieces:
+            near = range(*np.searchsorted(shifts, [at - reach, at + reach + 1]))
+            for k in sorted(near, key=lambda k: abs(pieces[k][0] - at)):
+                both = filled | pieces[k][2]
+                if not pieces[k][1] <= hits and all(both[a] == b for a, b in filled.items()):
+                    hits, filled = hits | pieces[k][1], both
+            results.append(judged(len(hits), filled))
+    return max((x for x in results if x), key=lambda x: (x[0], not x[1]), default=None)
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        results = [best_occurrence(*x) for x in zip(_struct_lists(batch.column(2)), _struct_lists(batch.column(3)))]
+        at = [k for k, x in enumerate(results) if x]
+        columns = [batch.column(k).take(pa.array(at, pa.int64())) for k in (0, 1)]
+        columns += [pa.array([results[k][0] for k in at], pa.float64()), pa.array([results[k][1] for k in at], pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage", "reworded"])
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) found in documents (doc_id, text), one row per document and item.
 
     ``coverage`` is the share of the item's windows found; ``reworded`` tells whether numbers,
-    names or units differ.  Null and empty texts and items of under eight words match nothing;
-    repeated rows with one id count as one text.
+    names or units differ.  Of several occurrences the fullest counts.  Null and empty texts and
+    items of under eight words match nothing; repeated rows with one id count as one text.
     """
-    items = _windows(benchmark, "item_id", None).groupBy("item_id", "window").agg(
-        F.min("place").alias("place"), F.min("slots").alias("item_slots")
-    )
-    size = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    found = _windows(docs, "doc_id", _filter(items)).join(items.drop("place"), "window")
-    pairs = F.filter(
-        F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0
-    )
-    per_pair = found.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window").alias("hits"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")
-    )
-    values = F.array_distinct(F.transform("slots", lambda x: x["item_slots"]))
-    coverage = F.col("hits") / F.col("windows")
-    return (
-        per_pair.join(size, "item_id")
-        .where((coverage >= COVERAGE) | (F.col("hits") >= ENOUGH_WINDOWS))
-        .withColumn("reworded", F.exists("slots", lambda x: x["item_slots"] != x["slots"]))
-        .where(~F.col("reworded") | (F.size("slots") == F.size(values)))
-        .select("doc_id", "item_id", coverage.alias("coverage"), "reworded")
+    windows = _windows(benchmark, "item_id", None)
+    keys = windows.select("item_id", "window").distinct()
+    match = F.struct("window", "place", "slots")
+    items = windows.groupBy("item_id").agg(F.collect_set(match).alias("item"))
+    items = items.withColumn("windows", F.size(F.array_distinct("item.window")))
+    found = _windows(docs, "doc_id", _filter(keys)).join(keys, "window")
+    per_pair = found.groupBy("doc_id", "item_id").agg(F.collect_set(match).alias("found"))
+    hits = F.size(F.array_distinct("found.window"))
+    likely = spread_join(per_pair, items, "item_id", "doc_id").where(
+        (hits >= COVERAGE * F.col("windows")) | (hits >= ENOUGH_WINDOWS)
     )
+    schema = "doc_id long, item_id long, coverage double, reworded boolean"
+    return map_batches(likely.select("doc_id", "item_id", "item", "found"), _judge, schema)

@@ -103,6 +103,26 @@ def test_reworded_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 7, False), (1, 7, True)]
 
 
+def test_each_occurrence_of_a_benchmark_item_is_judged_alone(spark):
+    """Made-up items whose template occurs again, with other values, in the document or in the item itself."""
+    item = "On Friday Anna drove 40 km to the old stone bridge and then walked 3 km along the river with Peter before lunch"
+    others = [item.replace("Anna", a).replace("40", b).replace("Peter", c) for a, b, c in (("Berta", "75", "Oskar"), ("Clara", "9", "Hugo"))]
+    apples = "Today Anna has 3 apples and Bert has 5 apples and Carl has 7 apples"
+    longer, part = item.replace("bridge", "bridge slowly"), others[0].split(" and ")[0]
+    texts = [
+        f"{item}. {others[0]}.",
+        f"{others[0]}. {prose(12, 50)}. {others[1]}.",
+        f"{prose(13, 9)}. {apples}.",
+        f"{longer}. {prose(14, 60)}. {part}.",
+        f"{part}. {prose(15, 60)}.",
+    ]
+    benchmark = spark.createDataFrame([(7, item), (8, apples)], "item_id long, text string")
+    found = decontaminate.leaked_items(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [
+        (0, 7, False), (1, 7, True), (2, 8, False), (3, 7, False)
+    ]
+
+
 def test_weak_credentials_need_their_counterpart():
     access, secret = "AKIA" + "QWERTYUIOP123456", "aB3" * 13 + "x"  # made up for the test
     alone = credentials.find_spans(f"value {secret} here")
