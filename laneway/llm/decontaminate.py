@@ -205,12 +205,62 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage", "reworded"])
 
 
+def word_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, in lower case, and the document that each lies in."""
+    found = tokens(chunk, WORDS_AND_MARKS)
+    word = found.kinds == 1
+    sums = prefix_sums(BYTE_CODES[LOWER[chunk.data]])
+    return span_hashes(sums, found.starts[word], found.ends[word]), found.owners()[word]
+
+
+def _phrases(benchmark: DataFrame) -> DataFrame:
+    """Items without any window: item_id, the number of their words, and the hash of all of them."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                hashes, owners = word_hashes(chunk)
+                bounds = np.searchsorted(owners, np.arange(chunk.rows + 1))
+                at = np.setdiff1d(np.unique(owners), template_windows(chunk)[1])
+                phrases = span_hashes(prefix_sums(hashes), bounds[at], bounds[at + 1]).view(np.int64)
+                ids = batch.column(0).take(pa.array(chunk.first + at))
+                columns = [ids, pa.array(np.diff(bounds)[at]), pa.array(phrases)]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "window"])
+
+    rows = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
+    return map_batches(rows, whole, "item_id long, words long, window long")
+
+
+def _phrases_in(docs: DataFrame, lengths: list[int], passing: np.ndarray) -> DataFrame:
+    """Hashes of the runs of so many words in every document that ``passing`` lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(passing)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                own, owners = word_hashes(chunk)
+                sums = prefix_sums(own)
+                for length in lengths:
+                    first = np.arange(max(0, len(own) - length + 1))
+                    first = first[owners[first] == owners[first + length - 1]]
+                    hashes = span_hashes(sums, first, first + length)
+                    hit = np.ones(len(hashes), bool)
+                    for byte, bit in _bits(hashes):
+                        hit &= (shared.value[byte] & bit) != 0
+                    ids = batch.column(0).take(pa.array(chunk.first + owners[first[hit]]))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(hashes[hit].view(np.int64))], ["doc_id", "window"])
+
+    rows = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    return map_batches(rows, cut, "doc_id long, window long")
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) found in documents (doc_id, text), one row per document and item.
 
     ``coverage`` is the share of the item's windows found; ``reworded`` tells whether numbers,
-    names or units differ.  Of several occurrences the fullest counts.  Null and empty texts and
-    items of under eight words match nothing; repeated rows with one id count as one text.
+    names or units differ.  Of several occurrences the fullest counts.  Items without a window, as
+    those of under eight words or lists of figures, are found word for word only.  Texts that are
+    null or without words match nothing; repeated rows with one id count as one text.
     """
     windows = _windows(benchmark, "item_id", None)
     keys = windows.select("item_id", "window").distinct()
@@ -224,4 +274,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         (hits >= COVERAGE * F.col("windows")) | (hits >= ENOUGH_WINDOWS)
     )
     schema = "doc_id long, item_id long, coverage double, reworded boolean"
-    return map_batches(likely.select("doc_id", "item_id", "item", "found"), _judge, schema)
+    leaked = map_batches(likely.select("doc_id", "item_id", "item", "found"), _judge, schema)
+    phrases = _phrases(benchmark)
+    lengths = sorted(row.words for row in phrases.select("words").distinct().collect())  # one row per length
+    if not lengths:
+        return leaked
+    exact = _phrases_in(docs, lengths, _filter(phrases)).join(phrases.distinct(), "window")
+    exact = exact.select("doc_id", "item_id", F.lit(1.0).alias("coverage"), F.lit(False).alias("reworded"))
+    best = F.max(F.struct("coverage", (~F.col("reworded")).alias("exact"))).alias("best")
+    merged = leaked.unionByName(exact).groupBy("doc_id", "item_id").agg(best)
+    return merged.select("doc_id", "item_id", "best.coverage", (~F.col("best.exact")).alias("reworded"))

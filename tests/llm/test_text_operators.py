@@ -123,6 +123,16 @@ def test_each_occurrence_of_a_benchmark_item_is_judged_alone(spark):
     ]
 
 
+def test_benchmark_items_without_windows_are_found_word_for_word(spark):
+    """Made-up short items and lists of figures."""
+    sums = "12 + 7 = 19, 5 + 8 = 13, 4 + 4 = 8, 6 + 1 = 7"
+    texts = [f"{prose(16, 20)}. What is the Capital of Peru? {prose(17, 9)}", f"{prose(18, 9)} {sums}", sums.replace("19", "20"), "capital of Peru", None]
+    items = [(1, "What is the capital of Peru?"), (2, sums), (3, None), (4, " ?! ")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.leaked_items(docs(spark, texts), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1.0, False), (1, 2, 1.0, False)]
+
+
 def test_weak_credentials_need_their_counterpart():
     access, secret = "AKIA" + "QWERTYUIOP123456", "aB3" * 13 + "x"  # made up for the test
     alone = credentials.find_spans(f"value {secret} here")
