@@ -157,7 +157,7 @@ def _leader(z: np.ndarray, n: np.ndarray, alpha: float, l1: float, l2: float) ->
 
 def train(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learns from the documents that have a text and a language."""
-    labelled = docs.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
+    labelled = docs.select("doc_id", "text", F.col(label).alias("label")).where("text is not null and label is not null")
     frequencies, total = document_frequencies(labelled)
     sample = bounded_sample(labelled, per_language)
     examples = gather_examples(sample, lambda chunk: [packed(f) for f, _ in ngrams(chunk)])

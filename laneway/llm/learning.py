@@ -19,16 +19,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, or all where there are fewer.
+    """About ``per_label`` rows (doc_id, text, label) of each label, or all where there are fewer.
 
-    A row is chosen by a hash of its text, so the choice is the same in every run and a large
-    label is thinned where it is read, without a shuffle of its rows.
+    A row is chosen by a hash of its id and text, so the choice is the same in every run, copies of
+    one text are thinned like other rows, and nothing is shuffled.
     """
     counts = rows.groupBy("label").count().collect()  # one row per label
     share = F.lit(0.0)
     for label, count in counts:
         share = F.when(F.col("label") == label, min(1.0, per_label / count)).otherwise(share)
-    place = (F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / (1 << 30)).cast("double")
+    place = (F.pmod(F.xxhash64("doc_id", "text", F.lit(7)), F.lit(1 << 30)) / (1 << 30)).cast("double")
     return rows.where(place < share)
 
 

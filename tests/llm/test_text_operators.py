@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from laneway.llm import credentials, decontaminate, language, near_duplicates, nearest, quality, repeated_spans
 from laneway.llm import subwords, toxicity, warc
+from laneway.llm.learning import bounded_sample
 from laneway.session import new_run_dir
 
 DOCS = "doc_id long, text string, score string"
@@ -198,6 +199,12 @@ def test_classifiers_on_held_out_rows(labelled, column, module, score):
     assert all(0 <= r.score <= 1 for r in held)
 
 
+def test_samples_thin_copies_of_one_text(spark):
+    rows = spark.range(12000).selectExpr("id as doc_id", "concat('copied text ', id % 4) as text", "id % 4 as label")
+    found = Counter(r.label for r in bounded_sample(rows, 300).collect())
+    assert all(200 < found[label] < 400 for label in range(4))
+
+
 def test_languages_on_held_out_rows(spark):
     parts = {"aa": "bari kolu dema fito", "bb": "sché wüng träu pfoß"}
     rows = []
