@@ -15,9 +15,11 @@ from laneway.llm import (
     credentials,
     decontaminate,
     language,
+    lexical,
     near_duplicates,
     nearest,
     quality,
+    sharding,
     subwords,
     toxicity,
     warc,
@@ -91,3 +93,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without strings of 400 bytes that occur elsewhere too."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Writes all documents to shards of equal row counts, near each other by language, source and length."""
+    docs = _table(spark, data_dir, "documents")
+    placed = sharding.write_shards(docs, new_run_dir(spark, "shards"), shards, ["lang", "source", "n_chars"])
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
