@@ -79,6 +79,20 @@ def panes_to_windows(
     return merge_panes(ends, [*group_cols, "as_of_time"])
 
 
+def windows_with(panes: DataFrame, window_ms: int, slide_ms: int, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct windows ``(group_cols, as_of_time)`` that hold any of the panes."""
+    p = F.col("pane_start")
+    ends = F.sequence(floor_to(p, slide_ms) + slide_ms, floor_to(p + window_ms, slide_ms), F.lit(slide_ms).cast("bigint"))
+    return panes.select(*group_cols, F.explode(ends).alias("as_of_time")).distinct()
+
+
+def panes_of(windows: DataFrame, window_ms: int, pane_ms: int, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct panes ``(group_cols, pane_start)`` that windows consist of."""
+    e = F.col("as_of_time")
+    starts = F.sequence(e - window_ms, e - pane_ms, F.lit(pane_ms).cast("bigint"))
+    return windows.select(*group_cols, F.explode(starts).alias("pane_start")).distinct()
+
+
 def finish(windows: DataFrame, group_cols: tuple[str, ...] = (), key: str = "as_of_time") -> DataFrame:
     """Turn merged partial aggregates into the five reported measures (plus ``readings``)."""
     return windows.select(

@@ -304,9 +304,11 @@ class KeyedTable:
         schema = self.schema()
         probe = keys.select(*[F.col(_quote(k)).cast(schema[k].dataType).alias(k) for k in self.key]).distinct()
         probe = probe.withColumns(self.layout.expressions(schema))
-        on = [*self.key, *self.layout.partition_columns()]
         stored = self.spark.table(self.name)
-        return stored.join(probe, on, "left_semi").select(*[_quote(c) for c in self.columns()])
+        # Null keys match only where they are keys like others; plain equality keeps partition pruning.
+        same = [stored[c] == probe[c] for c in self.layout.partition_columns()]
+        same += [stored[k].eqNullSafe(probe[k]) if k not in self.not_null else stored[k] == probe[k] for k in self.key]
+        return stored.join(probe, same, "left_semi").select(*[_quote(c) for c in self.columns()])
 
     def describe(self) -> DataFrame:
         """Declared columns with type, nullability and key flag, as a relation."""
@@ -367,6 +369,11 @@ class KeyedTable:
         valid, refused, _ = self._prepare(changes, order_by, keep="last")
         return self._merge(valid, refused, strict, "upsert")
 
+    def put(self, rows: DataFrame) -> None:
+        """Upsert rows that a job derived itself: complete, valid and one per key, so nothing is checked."""
+        fields = [F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in self.schema().fields]
+        self._merge(rows.select(*fields), None, True, "upsert")
+
     def update(
         self, changes: DataFrame, order_by: str | None = None, on_missing: str = "error", strict: bool = True
     ) -> MergeReport:
@@ -441,7 +448,7 @@ class KeyedTable:
     def _merge(
         self,
         valid: DataFrame,
-        refused: DataFrame,
+        refused: DataFrame | None,
         strict: bool,
         op: str,
         on_missing: str = "error",
@@ -453,8 +460,9 @@ class KeyedTable:
         staging = new_run_dir(spark, "staging/merge")
         # Stage the prepared change set once: every later step reads it instead of recomputing
         # the de-duplication and winner selection, and a lost executor cannot change it.
-        valid.withColumns(parts).write.parquet(f"{staging}/changes")
-        changes = spark.read.parquet(f"{staging}/changes")
+        placed = valid.withColumns(parts)
+        placed.write.parquet(f"{staging}/changes")
+        changes = spark.read.schema(placed.schema).parquet(f"{staging}/changes")
         touched = [r.asDict() for r in changes.select(*parts.keys()).distinct().collect()]
         stored = spark.table(self.name).where(self._in_partitions(touched))
         stored = stored.select(*[_quote(c) for c in self.columns()], *parts.keys())
@@ -481,7 +489,7 @@ class KeyedTable:
         else:
             raise ValueError(op)
         try:
-            report = self._report(refused, strict, op, on_missing)
+            report = MergeReport() if refused is None else self._report(refused, strict, op, on_missing)
         except Exception:  # nothing is written yet
             remove_own_path(spark, staging)
             raise
@@ -514,14 +522,14 @@ class KeyedTable:
             return
         part_cols = self.layout.partition_columns()
         merged.sortWithinPartitions(*part_cols, *self.key).write.parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging)
         stored_order = [_quote(c) for c in self.stored_columns()]
         present = None
         if may_empty:
             present = {tuple(r) for r in staged.select(*part_cols).distinct().collect()}
         writer = _writing_session(spark)
         if present is None or present:
-            writer.read.parquet(staging).select(*stored_order).write.insertInto(self.name, overwrite=True)
+            writer.read.schema(merged.schema).parquet(staging).select(*stored_order).write.insertInto(self.name, overwrite=True)
         for row in touched if present is not None else ():
             values = tuple(row[c] for c in part_cols)
             if values in present:
