@@ -184,3 +184,24 @@ def daily_counts(base: DataFrame, deltas: DataFrame, days: DataFrame, day_col: s
         "removed",
         "modified",
     )
+
+
+def versions(base: DataFrame, replayed: DataFrame, key: str = "name", value_cols: tuple[str, ...] = ("age", "city")) -> DataFrame:
+    """Every state that a row had: key, values, from_change, from_time and to_change.
+
+    A change that leaves presence and values as they were neither ends a version nor starts one.
+    Base rows have no from_change, present versions no to_change.
+    """
+    same = F.col("values_before").eqNullSafe(F.col("values_after"))
+    edges = replayed.where((F.col("present_before") != F.col("present_after")) | (F.col("present_after") & ~same))
+    # The next edge is the last one before in descending order; chunks keep a hot key in many tasks.
+    back = edges.withColumn("_back", -F.col("change_id"))
+    back = back.withColumn("_chunk", F.col("_back") - F.pmod(F.col("_back"), F.lit(CHUNK_IDS)))
+    ended = last_before(back, [key], ["_back"], ["_chunk"], F.col("change_id"), "to_change")
+    values = [F.col("values_after")[c].alias(c) for c in value_cols]
+    changed = ended.where("present_after").select(
+        key, *values, F.col("change_id").alias("from_change"), F.col("changed_at").alias("from_time"), "to_change"
+    )
+    first = edges.groupBy(key).agg(F.min("change_id").alias("to_change"))
+    nothing = [F.lit(None).cast(changed.schema[c].dataType).alias(c) for c in ("from_change", "from_time")]
+    return base.join(first, key, "left").select(key, *value_cols, *nothing, "to_change").unionByName(changed)

@@ -268,3 +268,27 @@ def summary_measures(
         F.col("t_first").alias("first_meas_time"),
         F.col("t_last").alias("last_meas_time"),
     )
+
+
+def revised_windows(readings: DataFrame, window_ms: int = 60_000, slide_ms: int = 5_000) -> DataFrame:
+    """Each window's mean as known at its end, and with the readings that arrived later.
+
+    One reading may be late for its first windows and in time for the rest.  Panes are therefore
+    kept apart by the first window end that a reading had arrived before, at most one more than a
+    pane has windows.  Needs measurement_time, arrival_ms and number_of_vehicles.
+    """
+    start = floor_to(F.col("measurement_time"), slide_ms)
+    known = F.greatest(floor_to(F.col("arrival_ms"), slide_ms), start) + slide_ms
+    panes = readings.groupBy(
+        start.alias("pane_start"), F.least(known, start + window_ms + slide_ms).alias("known")
+    ).agg(F.count("*").alias("n"), F.sum("number_of_vehicles").alias("total"))
+    ends = F.sequence(F.col("pane_start") + slide_ms, F.col("pane_start") + window_ms, F.lit(slide_ms).cast("bigint"))
+    in_time = F.col("as_of_time") >= F.col("known")
+    windows = panes.withColumn("as_of_time", F.explode(ends)).groupBy("as_of_time").agg(
+        F.sum("n").alias("readings"), F.sum("total").alias("total"),
+        F.coalesce(F.sum(F.when(in_time, F.col("n"))), F.lit(0)).alias("early"), F.sum(F.when(in_time, F.col("total"))).alias("early_total"),
+    )
+    return windows.select(
+        "as_of_time", "readings", (F.col("readings") - F.col("early")).alias("late_readings"),
+        rounded_mean("early_total", "early").alias("published_avg"), rounded_mean("total", "readings").alias("final_avg"),
+    )

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laneway.functions.measures import utc_date
-from laneway.operators.windows import finish, merge_panes, pane_measures, panes_to_windows, rolling_measures
-from laneway.plans.traffic import WINDOW_COLUMNS, sliding_window_stats
+from laneway.operators.windows import (
+    finish,
+    merge_panes,
+    pane_measures,
+    panes_of,
+    panes_to_windows,
+    rolling_measures,
+    windows_with,
+)
+from laneway.plans.traffic import SLIDING_WINDOW_STATS_SQL, WINDOW_COLUMNS, sliding_window_stats
 from laneway.session import new_run_dir, run_database
 from laneway.sources.keyed_table import KeyedTable, Layout
 from laneway.sources.topic import read_table
@@ -74,6 +82,22 @@ def conditions_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.lookup(keys)
 
 
+def conditions_retention(spark: SparkSession, data_dir: str, keep_days: int = 2) -> DataFrame:
+    """The conditions table without days that lie more than ``keep_days`` before the latest arrival's day."""
+    table = conditions_table(spark)
+    table.upsert(sliding_window_stats(spark, data_dir))
+    latest = read_table(spark, data_dir, "traffic_messages").agg(F.max(F.unix_millis("arrival_time"))).first()[0]
+    if latest is not None:
+        table.drop_periods(latest - latest % DAY_MS - keep_days * DAY_MS)
+    return table.scan()
+
+
+CONDITIONS_RETENTION_SQL = f"""
+SELECT * FROM ({SLIDING_WINDOW_STATS_SQL})
+WHERE as_of_time >= (SELECT epoch_ms(date_trunc('day', max(arrival_time))) - 2 * 86400000 FROM traffic_messages)
+"""
+
+
 def archive_readings(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, lacking): archive rows with time and count, each distinct row once; and the
     rows lacking either, which are reported rather than counted."""
@@ -111,21 +135,15 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         ["pane_start"],
         Layout("hash", ("pane_start",), buckets=4, period_column="pane_start", period_ms=DAY_MS),
     )
+    folder = new_run_dir(spark, "backfill-panes")
     for day in days:
         load_panes = pane_measures(readings.where(F.col("_load_day") == F.lit(day)), 5_000)
-        lo, hi = load_panes.agg(F.min("pane_start"), F.max("pane_start")).first()
+        load_panes.write.parquet(f"{folder}/{day}")
+        load_panes = spark.read.schema(load_panes.schema).parquet(f"{folder}/{day}")
         # Combine with stored panes of the same start (sums add, extremes widen).
-        stored = panes.scan_key_range(lo, hi).join(load_panes.select("pane_start"), "pane_start", "left_semi")
-        combined = merge_panes(stored.unionByName(load_panes), ["pane_start"])
-        panes.upsert(combined)
-        # Windows touched by this load: ends in (p, p + 60000] for each of its panes.
-        touched = load_panes.select(
-            F.explode(F.sequence(F.col("pane_start") + 5_000, F.col("pane_start") + 60_000, F.lit(5_000).cast("bigint"))).alias("as_of_time")
-        ).distinct()
-        needed = touched.select(
-            F.explode(F.sequence(F.col("as_of_time") - 60_000, F.col("as_of_time") - 5_000, F.lit(5_000).cast("bigint"))).alias("pane_start")
-        ).distinct()
-        around = panes.scan_key_range(lo - 60_000, hi + 60_000).join(needed, "pane_start", "left_semi")
+        panes.put(merge_panes(panes.lookup_frame(load_panes).unionByName(load_panes), ["pane_start"]))
+        touched = windows_with(load_panes, 60_000, 5_000)
+        around = panes.lookup_frame(panes_of(touched, 60_000, 5_000))
         windows = panes_to_windows(around, 60_000, 5_000).join(touched, "as_of_time", "left_semi")
-        table.upsert(finish(windows).select(*WINDOW_COLUMNS))
+        table.put(finish(windows).select(*WINDOW_COLUMNS))
     return table.scan()

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from laneway.sources.keyed_table import KeyedTable, Layout
 from laneway.functions.measures import utc_date
 from laneway.operators import changelog
+from laneway.operators.compare import apply_differences, differences
 from laneway.session import new_run_dir, run_database
 from laneway.sources.topic import read_table
 
@@ -437,6 +438,27 @@ def apply_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{target}/table")
 
 
+def people_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state that each person's row had, with the changes that began and ended it, written as a table."""
+    base, replayed, _ = _replayed(spark, data_dir)
+    target = out_dir or new_run_dir(spark, "people-history")
+    changelog.versions(base, replayed).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def sync_people_copy(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Brings a stored copy of the people before the change log level with the people after it.
+
+    Returns what differed.  The copy is laid out in hash buckets, and equal buckets stay as they are.
+    """
+    copy = loaded_people_table(spark, data_dir, Layout("hash", ("name",), buckets))
+    folder = new_run_dir(spark, "people-differences")
+    differences(copy, apply_change_log(spark, data_dir)).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    apply_differences(copy, found)
+    return found
+
+
 def change_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes refused (null name, unknown op) or without effect (key exists / key missing)."""
     _, replayed, refused = _replayed(spark, data_dir)
@@ -481,10 +503,11 @@ def daily_snapshot_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     base, replayed, _ = _replayed(spark, data_dir, by_day=True)
     target = f"{out_dir or new_run_dir(spark, 'people-daily')}/deltas"
-    changelog.daily_deltas(replayed).write.mode("overwrite").partitionBy("day").parquet(target)
+    deltas = changelog.daily_deltas(replayed)
+    deltas.write.mode("overwrite").partitionBy("day").parquet(target)
     log = read_table(spark, data_dir, "people_changes").where(F.col("changed_at").isNotNull())
     days = log.select(utc_date(F.col("changed_at")).alias("day")).distinct()
-    return changelog.daily_counts(base, spark.read.parquet(target), days)
+    return changelog.daily_counts(base, spark.read.schema(deltas.schema).parquet(target), days)
 
 
 # --- Table definition ---------------------------------------------------------------------------
@@ -650,6 +673,23 @@ WHERE name IS NULL OR lower(trim(op)) IS NULL
    OR lower(trim(op)) NOT IN ('insert', 'insert_ignore', 'upsert', 'update', 'delete')
 """
 
+PEOPLE_HISTORY_SQL = _REPLAYED_SQL.format(where="", order="change_id") + """
+, edges AS (SELECT *, lead(change_id) OVER (PARTITION BY name ORDER BY change_id) AS to_change
+            FROM replayed WHERE pb <> pa OR (pa AND vb IS DISTINCT FROM va)),
+firsts AS (SELECT name, min(change_id) AS to_change FROM edges GROUP BY name)
+SELECT name, va.age AS age, va.city AS city, change_id AS from_change, changed_at AS from_time, to_change FROM edges WHERE pa
+UNION ALL
+SELECT p.name, p.age, p.city, NULL, NULL, f.to_change FROM people p LEFT JOIN firsts f ON p.name = f.name
+"""
+
+SYNC_PEOPLE_COPY_SQL = f"""
+WITH source AS ({APPLY_CHANGE_LOG_SQL})
+SELECT CASE WHEN p.name IS NULL THEN 'insert' WHEN s.name IS NULL THEN 'delete' ELSE 'update' END AS op,
+       coalesce(s.name, p.name) AS name, s.age, s.city
+FROM source s FULL JOIN people p ON s.name = p.name
+WHERE s.name IS NULL OR p.name IS NULL OR s.age IS DISTINCT FROM p.age OR s.city IS DISTINCT FROM p.city
+"""
+
 PEOPLE_AS_OF_SQL = _REPLAYED_SQL.format(
     where="""WHERE epoch_us(changed_at) <= (SELECT (epoch_us(min(changed_at)) + epoch_us(max(changed_at))) // 2
                                         FROM people_changes)""",

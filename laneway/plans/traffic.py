@@ -32,6 +32,7 @@ from laneway.operators.windows import (
     summary_measures,
     top_windows,
     tumbling_measures,
+    revised_windows,
 )
 from laneway.session import new_run_dir
 from laneway.sources.topic import RECORD_ID, read_table, read_topic, table_path
@@ -443,6 +444,24 @@ def conditions_by_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_measures(arrived, 60_000, 5_000, place_col="arrival_ms").select(*WINDOW_COLUMNS)
 
 
+def conditions_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each window's mean, as known at the window's end, is from the final one."""
+    readings = distinct_readings(topic(spark, data_dir), extra_cols=("arrival_time",))
+    return revised_windows(readings.withColumn("arrival_ms", epoch_ms(F.col("arrival_time"))))
+
+
+CONDITIONS_REVISIONS_SQL = READINGS_SQL + """
+, pts AS (SELECT measurement_time - (((measurement_time % 5000) + 5000) % 5000) + 5000 * k AS as_of_time,
+                 number_of_vehicles AS v, epoch_us(arrival_time) AS arrived FROM readings CROSS JOIN range(1, 13) AS ks(k)),
+sums AS (SELECT as_of_time, count(*) AS n, sum(v) AS s, count(*) FILTER (arrived < as_of_time * 1000) AS early,
+                sum(v) FILTER (arrived < as_of_time * 1000) AS early_s FROM pts GROUP BY 1)
+SELECT CAST(as_of_time AS BIGINT) AS as_of_time, n AS readings, n - early AS late_readings,
+       CASE WHEN early > 0 THEN CAST(sign(early_s) * ((200 * abs(early_s) + early) // (2 * early)) AS DOUBLE) / 100 END AS published_avg,
+       CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100 AS final_avg
+FROM sums
+"""
+
+
 def late_filtered_window_stats(spark: SparkSession, data_dir: str, lateness_ms: int = 60_000) -> DataFrame:
     """Windows over readings no more than ``lateness_ms`` behind the arrival-ordered high mark."""
     readings = distinct_readings(topic(spark, data_dir), extra_cols=("arrival_time",))

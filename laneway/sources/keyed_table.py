@@ -349,6 +349,25 @@ class KeyedTable:
         if self.location:
             self._keep_definition()
 
+    def drop_periods(self, before: int) -> int:
+        """Removes whole periods that start before a value of the period column, with their files.
+
+        Works on the table's partitions alone: no row is read and no kept file is touched.
+        """
+        names = self.layout.partition_columns()
+        listed = [r.partition.split("/") for r in self.spark.sql(f"SHOW PARTITIONS {self.ident}").collect()]
+        values = [dict(part.split("=") for part in parts) for parts in listed]
+        old = [spec for spec in values if int(spec["_period"]) < before]
+        if not old:
+            return 0
+        specs = [", ".join(f"{name}={spec[name]}" for name in names) for spec in old]
+        if self.location:  # dropping a partition of an external table would leave its files
+            nothing = _empty_select([f for f in self.spark.table(self.name).schema.fields if f.name not in HELPERS])
+            for spec in specs:
+                _writing_session(self.spark, "static").sql(f"INSERT OVERWRITE TABLE {self.ident} PARTITION ({spec}) {nothing}")
+        self.spark.sql(f"ALTER TABLE {self.ident} DROP IF EXISTS {', '.join(f'PARTITION ({spec})' for spec in specs)}")
+        return len(old)
+
     # --- mutations -----------------------------------------------------------------------------
 
     def insert(self, changes: DataFrame, order_by: str | None = None, strict: bool = True) -> MergeReport:

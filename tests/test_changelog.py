@@ -4,7 +4,7 @@ import random
 
 import duckdb
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from laneway.operators import changelog
 from laneway.plans import people as P
@@ -122,3 +122,37 @@ def test_as_of_midpoint_matches_replay(spark, odd):
     expected, _ = brute(base, [(r[0], r[2], r[3], r[4], r[5]) for r in log if r[1] <= at])
     got = {r.name: (r.age, r.city) for r in P.people_as_of(spark, odd).collect()}
     assert got == expected
+
+
+def test_versions_match_one_change_at_a_time(spark):
+    """Made-up changes, most of them of one key, over many chunks."""
+    pick = random.Random(7)
+    base = {"hot": (1, "a"), "cold": (2, "b"), "still": (3, None)}
+    log = [
+        (k, pick.choice([*changelog.VALID_OPS, "delete"]), pick.choice(["hot"] * 6 + ["cold", "new"]), pick.choice([None, 5]), pick.choice([None, "x"]))
+        for k in range(1, 300)
+    ]
+    open_versions, expected = {name: (*row, None) for name, row in base.items()}, []
+    state = dict(base)
+    for change in log:
+        after, _ = brute(state, [change])
+        for name in {n for n in {*state, *after} if state.get(n, "none") != after.get(n, "none")}:
+            if name in open_versions:
+                expected.append((name, *open_versions.pop(name), change[0]))
+            if name in after:
+                open_versions[name] = (*after[name], change[0])
+        state = after
+    expected += [(name, *row, None) for name, row in open_versions.items()]
+    rows = spark.createDataFrame([(name, *row) for name, row in base.items()], "name string, age int, city string")
+    valid, _ = changelog.normalize(spark.createDataFrame(log, LOG_SCHEMA).withColumn("changed_at", F.current_timestamp()))
+    found = changelog.versions(rows, changelog.replay(rows, valid, chunk_ids=16)).drop("from_time").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_no_changes(spark, odd, tmp_path):
+    for name in ("people", "people_changes"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        (rows.limit(0) if name == "people_changes" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert P.daily_snapshot_counts(spark, str(tmp_path)).count() == 0
+    assert P.sync_people_copy(spark, str(tmp_path)).count() == 0
+    assert P.people_history(spark, str(tmp_path)).where("to_change is null").count() == P.people(spark, odd).count()

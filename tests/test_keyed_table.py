@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import types as T
 
+from laneway.operators.compare import apply_differences, differences
 from laneway.session import run_database
 from laneway.sources import keyed_table
 from laneway.sources.keyed_table import KeyedTable, KeyViolation, Layout
@@ -191,3 +192,42 @@ def test_failed_overwrite_names_the_staged_rows(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="are kept in") as failure:
         table.upsert(spark.createDataFrame([("b", 2, "y")], ROWS_SCHEMA))
     assert spark.read.parquet(str(failure.value).split("kept in ")[1]).count() == 2
+
+
+def stored_files(table):
+    """The files that hold the table's rows."""
+    rows = table.spark.table(table.name).select("_metadata.file_path").distinct().collect()
+    return {r.file_path for r in rows}
+
+
+def test_equal_partitions_are_not_rewritten(spark):
+    """A made-up copy in which one of 400 rows differs, one is missing and one is too many."""
+    table = KeyedTable.create(spark, f"{run_database(spark, 'test')}.copy", SCHEMA, ["name"], Layout("hash", ("name",), 32))
+    source = spark.range(400).selectExpr("concat('n', id) as name", "cast(id as int) as age", "if(id % 5 = 0, null, 'x') as city")
+    table.insert(source)
+    table.delete(source.where("name = 'n7'"))
+    table.upsert(source.limit(1).selectExpr("'extra' as name", "1 as age", "null as city"))
+    table.upsert(source.where("name = 'n20'").selectExpr("name", "age", "'other' as city"))
+    before = stored_files(table)
+    found = differences(table, source)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == [("delete", "extra", None, None), ("insert", "n7", 7, "x"), ("update", "n20", 20, None)]
+    apply_differences(table, spark.createDataFrame(rows, found.schema))
+    assert differences(table, source).count() == 0
+    folders = {os.path.dirname(path) for path in before}
+    assert len({os.path.dirname(path) for path in before - stored_files(table)}) <= 3 < len(folders)
+
+
+def test_old_periods_go_with_their_files_and_the_rest_stays(spark, tmp_path):
+    for location in (None, f"{tmp_path}/table"):
+        schema = T.StructType([T.StructField("at", T.LongType(), nullable=False)])
+        layout = Layout("hash", ("at",), 4, period_column="at", period_ms=100)
+        table = KeyedTable.create(spark, f"{run_database(spark, 'test')}.periods", schema, ["at"], layout, location)
+        table.insert(spark.range(-150, 500, 10).selectExpr("id as at"))
+        before = stored_files(table)
+        assert table.drop_periods(300) > 0
+        assert sorted(r.at for r in table.scan().collect()) == list(range(300, 500, 10))
+        after = stored_files(table)
+        assert after < before
+        assert not any(os.path.exists(path.removeprefix("file://").removeprefix("file:")) for path in before - after)
+        assert table.drop_periods(300) == 0
