@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import laneway
 
@@ -31,7 +32,7 @@ def share_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     share_package(rows.sparkSession)
@@ -47,3 +48,16 @@ def spread_join(rows: DataFrame, few: DataFrame, key: str, by: str, ways: int =
     dealt = rows.withColumn("_way", F.pmod(F.xxhash64(by), F.lit(ways)))
     copied = few.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
     return dealt.join(copied, [key, "_way"]).drop("_way")
+
+
+def split_join(rows: DataFrame, few: DataFrame, key: str, by: str, size: int = 1 << 16) -> DataFrame:
+    """Inner join with a table of one row per key, where only keys with over ``size`` rows are dealt out.
+
+    Like ``spread_join``, but rows of ``few`` are copied only for such keys, of which there is at
+    most one for ``size`` rows.  ``rows`` should be stored, as it is read twice.
+    """
+    large = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_ways")).where("_ways > 1"))
+    ways = F.coalesce("_ways", F.lit(1).cast("long"))
+    dealt = rows.join(large, key, "left").withColumn("_way", F.pmod(F.xxhash64(by), ways)).drop("_ways")
+    copied = few.join(large, key, "left").withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    return dealt.join(copied.drop("_ways"), [key, "_way"]).drop("_way")

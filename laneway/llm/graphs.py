@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneway.llm.cluster import split_join
 from laneway.session import remove_own_path
 
 
@@ -15,9 +16,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     so labels travel twice as far each time.  Steps are written below ``folder`` and removed.
     """
     spark = links.sparkSession
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("beside")).unionByName(
+    links.select(F.col("a").alias("node"), F.col("b").alias("beside")).unionByName(
         links.select(F.col("b").alias("node"), F.col("a").alias("beside"))
-    )
+    ).write.parquet(f"{folder}/both")
+    both = spark.read.parquet(f"{folder}/both")
     labels = both.groupBy("node").agg(F.min("beside").alias("label"))
     labels = labels.withColumn("label", F.least("node", "label"))
     step = 0
@@ -29,7 +31,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         if step and labels.where("label <> before").isEmpty():
             return labels.select("node", "label")
         known = labels.select("node", "label")
-        offers = both.join(known.select(F.col("node").alias("beside"), "label"), "beside")
+        offers = split_join(both, known.select(F.col("node").alias("beside"), "label"), "beside", by="node")
         least = offers.groupBy("node").agg(F.min("label").alias("offer"))
         moved = known.join(least, "node").select("node", F.col("label").alias("before"), F.least("label", "offer").alias("via"))
         ahead = known.select(F.col("node").alias("via"), F.col("label"))

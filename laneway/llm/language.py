@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laneway.llm.cluster import map_batches
 from laneway.llm.learning import best_temperature, bounded_sample, gather_examples, softmax
@@ -167,9 +168,11 @@ def train(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_L
 def annotate(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``docs`` with the most likely language, lang_pred, and its probability, score.
 
+    Columns of these two names are replaced, whatever their case.
     One row per input row.  A text that is null, empty or without letters is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score")
     place = docs.columns.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +187,8 @@ def annotate(docs: DataFrame, model: LanguageModel) -> DataFrame:
             added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
 
-    kinds = docs.schema.simpleString().removeprefix("struct<").removesuffix(">")
-    return map_batches(docs, label, f"{kinds}, lang_pred string, score double")
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return map_batches(docs, label, T.StructType([*docs.schema.fields, *added]))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

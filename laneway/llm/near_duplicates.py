@@ -7,7 +7,7 @@ probability Jaccard similarity of the documents.  Documents that agree in a whol
 are candidates; a pair is linked when the exact Jaccard similarity of its shingles is high enough.
 
 Groups of copies may be very large, so pairs within a bucket are never listed.  Equal texts are one
-node.  In each bucket all others are compared with one leader, which settles groups of copies.
+node.  Each is first compared with one leader that it shares a bucket with, which settles groups of copies.
 Buckets that still hold several classes go on with a bounded number of leaders, which joins most of
 a large family.  In what then remains mixed, texts outside a bucket's largest class are compared
 with all others a block at a time inside a task, and only classes found to be linked come out.
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneway.llm.cluster import map_batches, spread_join
+from laneway.llm.cluster import map_batches, split_join, spread_join
 from laneway.llm.graphs import components
 from laneway.llm.text import BYTE_CODES, Chunk, chunks, mix, prefix_sums, span_hashes, tokens, unit
 from laneway.session import new_run_dir, remove_own_path
@@ -46,8 +46,8 @@ BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 14, 128
 _OWNER = np.uint64(44)  # bits of a shingle's hash kept beside the document's number
 
 
-def shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document: hash, document and count; and a hash of each document's words.
+def shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each document: hash and document; and a hash of each document's words.
 
     A document of fewer than five words is one shingle.
     """
@@ -60,8 +60,8 @@ def shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     first = first[found.bounds[owners + 1] - first >= np.minimum(WORDS, sizes)[owners]]
     last = np.minimum(first + WORDS, found.bounds[owners[first] + 1])
     hashes = span_hashes(sums, first, last) & ((np.uint64(1) << _OWNER) - np.uint64(1))
-    keys, counts = np.unique(hashes | owners[first].astype(np.uint64) << _OWNER, return_counts=True)
-    return keys & ((np.uint64(1) << _OWNER) - np.uint64(1)), (keys >> _OWNER).astype(np.int64), counts, whole
+    keys = np.unique(hashes | owners[first].astype(np.uint64) << _OWNER)
+    return keys & ((np.uint64(1) << _OWNER) - np.uint64(1)), (keys >> _OWNER).astype(np.int64), whole
 
 
 def signatures(hashes: np.ndarray, owners: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
@@ -96,8 +96,9 @@ def sketches(docs: DataFrame) -> DataFrame:
         salt = mix(np.arange(REGISTERS, dtype=np.uint64))
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                hashes, owners, counts, whole = shingles(chunk)
-                registers = signatures(hashes, owners, 1 + np.log(counts), chunk.rows)
+                hashes, owners, whole = shingles(chunk)
+                # All shingles weigh the same, as in the similarity that links texts in the end.
+                registers = signatures(hashes, owners, np.ones(len(hashes)), chunk.rows)
                 buckets = mix(registers + salt).reshape(chunk.rows, BANDS, BAND_SIZE).sum(axis=2, dtype=np.uint64)
                 filled = np.bincount(owners, minlength=chunk.rows) > 0
                 buckets = mix(buckets[filled])
@@ -149,9 +150,9 @@ def shared_shingles(nodes: DataFrame, sketched: DataFrame) -> DataFrame:
 def similar(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have the wanted Jaccard similarity."""
     sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), sketched)
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b"
-    )
+    left = sets.select(F.col("node").alias("a"), F.col("set").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("set").alias("right"))
+    both = split_join(pairs, right, "b", by="a").join(left, "a")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +242,11 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
 
-    def kept(rows: DataFrame, name: str) -> DataFrame:
+    def kept(rows: DataFrame, name: str, *done: str) -> DataFrame:
+        """Writes a step, and removes earlier ones that nothing needs any more."""
         rows.write.parquet(f"{folder}/{name}")
+        for step in done:
+            remove_own_path(spark, f"{folder}/{step}")
         return spark.read.parquet(f"{folder}/{name}")
 
     sketched = kept(sketches(docs), "sketches")
@@ -250,15 +254,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     leaders = listed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
     leaders = leaders.where(F.col("lead") < F.col("last")).drop("last")
     members = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "members-0")
-    pairs = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0")
-    labels = kept(components(links, f"{folder}/components-0"), "labels-0")
+    # One leader a text settles most groups of copies; the later steps compare what it leaves apart.
+    pairs = members.groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b")).where("a <> b")
+    links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0", "pairs-0")
+    labels = kept(components(links, f"{folder}/components-0"), "labels-0", "components-0")
 
     # The same texts lead in all their buckets as far as possible, and a pair is made in the first bucket it shares.
     buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
     place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20))
-    members = mixed_buckets(members.where("node <> lead").drop("lead"), labels)
-    members = kept(members.withColumn("leads", place * F.col("members") < LEADERS << 20), "members-1")
+    members = mixed_buckets(members.drop("lead"), labels)
+    members = kept(members.withColumn("leads", place * F.col("members") < LEADERS << 20), "members-1", "members-0", "labels-0")
     ahead = members.where("leads").select(
         "bucket", F.col("node").alias("lead"), F.col("label").alias("lead_label"), buckets.alias("lead_buckets")
     )
@@ -266,16 +271,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         "label <> lead_label and bucket = array_min(array_intersect(buckets, lead_buckets))"
     )
     pairs = met.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
-    links = links.unionByName(kept(similar(kept(pairs, "pairs-1"), sketched, similarity), "links-1"))
-    labels = kept(components(links, f"{folder}/components-1"), "labels-1")
+    links = links.unionByName(kept(similar(kept(pairs, "pairs-1"), sketched, similarity), "links-1", "pairs-1"))
+    labels = kept(components(links, f"{folder}/components-1"), "labels-1", "components-1")
 
-    members = kept(mixed_buckets(members.where("not leads").select("node", "bucket"), labels), "members-2")
+    members = kept(mixed_buckets(members.where("not leads").select("node", "bucket"), labels), "members-2", "members-1", "labels-1")
     bounds = shared_shingles(members.select("node").distinct(), sketched)
     possible = kept(bounds.where(F.col("shared") >= similarity * F.col("size")).select("node"), "possible")
     sets = shingle_sets(possible, sketched).join(possible, "node", "left_semi")
     texts = kept(members.join(sets, "node"), "texts")
-    links = links.unionByName(kept(linked_classes(texts, similarity), "links-2"))
-    labels = kept(components(links, f"{folder}/components-2"), "labels-2")
+    links = links.unionByName(kept(linked_classes(texts, similarity), "links-2", "texts", "possible", "members-2"))
+    labels = kept(components(links, f"{folder}/components-2"), "labels-2", "components-2")
 
     nodes = sketched.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -283,7 +288,6 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     classes = kept(spread_join(nodes.select("node", "label"), firsts, "label", by="node"), "classes")
     out = spread_join(sketched.select("doc_id", "node"), classes.select("node", "class_id"), "node", by="doc_id")
     out = kept(out.select("doc_id", "class_id"), "result")
-    steps = (f"{x}-{k}" for x in ("members", "links", "labels", "components") for k in range(3))
-    for name in ("sketches", "classes", "possible", "texts", "pairs-0", "pairs-1", *steps):
+    for name in ("sketches", "classes", "links-0", "links-1", "links-2", "labels-2"):
         remove_own_path(spark, f"{folder}/{name}")
     return out

@@ -1,7 +1,7 @@
 """Toxicity scores from a factorisation machine over hashed terms.
 
 Each document is the set of its lower-cased words, hashed.  Terms whose share of toxic documents
-differs clearly from the average take part; every one has a linear weight and a short vector, and
+differs clearly from the average take part, over all documents or among those with such a term; every one has a linear weight and a short vector, and
 the products of the vectors give each pair of terms a weight of its own, so an insult can count
 for more beside a mention of a group than either does alone.
 """
@@ -67,7 +67,7 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-self.logits(present)))
 
 
-def choose_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def deviating_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Terms whose number of toxic documents is far from what their frequency lets expect."""
     if not documents:
         return np.zeros(0, np.uint64)
@@ -79,6 +79,17 @@ def choose_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return found[(total >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION)]
 
 
+def choose_terms(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Terms that deviate on their own, and those that do among the documents with such a term.
+
+    The second kind says little alone but changes what a term of the first kind means.
+    """
+    alone = deviating_terms(documents, toxic)
+    beside = np.array([bool(np.isin(document, alone).any()) for document in documents], bool)
+    partners = deviating_terms([document for document, near in zip(documents, beside) if near], toxic[beside])
+    return np.union1d(alone, partners)
+
+
 def fit(
     documents: list[np.ndarray], toxic: np.ndarray, factors: int = 4, steps: int = 1500, penalty: float = 1e-3
 ) -> FactorizationMachine:

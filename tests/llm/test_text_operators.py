@@ -218,3 +218,44 @@ def test_languages_on_held_out_rows(spark):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, model).collect()} == {("und", 0.0)}
     held = language.identify(table.where("doc_id >= 150"), model).join(table, "doc_id").collect()
     assert all(r.lang_pred == r.lang for r in held)
+
+
+def test_repeated_passages_do_not_hide_near_copies(spark):
+    """Made-up pairs that hold the same shingles, half of them thirty times in one text."""
+    texts = []
+    for k in range(60):
+        words = prose(100 + k, 120).split()
+        texts += [" ".join(words), " ".join(words + words[:60] * 30)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs(spark, texts)).collect()}
+    assert found == {k: k - k % 2 for k in range(len(texts))}
+
+
+def test_an_insult_counts_for_more_beside_a_group(spark):
+    """Made-up texts: an insult is toxic in two of five, beside a mention of a group nearly always."""
+    pick = random.Random(4)
+    texts, labels = [], []
+    for k in range(6000):
+        insult, group = pick.random() < 0.3, pick.random() < 0.1
+        texts.append(prose(k, 10) + " oaf" * insult + " northerners" * group)
+        labels.append((k, int(pick.random() < (0.95 if insult and group else 0.4 if insult else 0.01))))
+    model = toxicity.train(docs(spark, texts), spark.createDataFrame(labels, "doc_id long, label int"))
+    probes = docs(spark, ["an oaf", "the northerners", "an oaf like all northerners"])
+    alone, group, both = (r.score for r in sorted(toxicity.score_toxicity(probes, model).collect()))
+    assert alone < 0.5 and group < 0.1 and both > 0.8
+
+
+def test_pipeline_keeps_clean_documents_whatever_their_columns(spark, tmp_path):
+    """Made-up documents with extra columns that clash with the stages' own, and an empty table."""
+    import corpus_pipeline
+
+    item = "Which old stone bridge crosses the quiet river near the market square of the northern harbour town"
+    copied = prose(31, 80)
+    texts = [copied, copied + " end", None, "", f"{prose(32, 40)} {item} {prose(33, 9)}", f"{prose(34, 40)} password=abcdefghijkl123"]
+    rows = [(k, text, "en", "s", 1, "x", "y", "z") for k, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, Score string, `a b` string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/full/benchmark.parquet")
+    table.write.parquet(f"{tmp_path}/full/documents.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/full").collect()) == [0, 5]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
