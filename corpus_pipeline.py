@@ -18,7 +18,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without any letter, and fills in the language where it is unknown."""
-    found = language.annotate(docs, language.train(docs))
+    found = language.annotate(docs.select(COLUMNS), language.train(docs))
     known = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
