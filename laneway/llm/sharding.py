@@ -35,26 +35,22 @@ def as_number(rows: DataFrame, names: list[str]) -> list[Column]:
     return [F.coalesce(number, F.lit(float("-inf"))) for number in numbers]
 
 
-def bins(rows: DataFrame, names: list[str], bits: int = BITS) -> list[Column]:
-    """The bin of each row in each dimension, from 0."""
+def bins(rows: DataFrame, names: list[str], bits: int = BITS) -> Column:
+    """The bins of each row, an array with a number from 0 for each dimension."""
     numbers = as_number(rows, names)
     shares = [k / 2**bits for k in range(1, 2**bits)]
     cuts = rows.agg(*(F.percentile_approx(number, shares).alias(str(k)) for k, number in enumerate(numbers))).first()
-    found = []
-    for number, values in zip(numbers, cuts):
-        # A value that holds many rows equals several cuts, and leaves as many bins free behind it.
-        above = [F.when(number > cut, values.count(cut)).otherwise(0) for cut in sorted(set(values or []))]
-        found.append(sum(above, F.lit(0)))
-    return found
+    # A value that holds many rows equals several cuts, and leaves as many bins free behind it.
+    cuts = F.lit([values or [] for values in cuts]).cast("array<array<double>>")
+    return F.transform(F.array(*numbers), lambda number, k: F.size(F.filter(F.get(cuts, k), lambda cut: cut < number)))
 
 
-def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
-    """The place of a cell on the Hilbert curve through a grid of ``2**bits`` bins in each dimension.
+def hilbert_index(cell: Column, n: int, bits: int = BITS) -> Column:
+    """The place of a cell, an array of ``n`` bins, on the Hilbert curve through a grid of ``2**bits`` in each dimension.
 
     The curve is followed from the coarsest bit to the finest.  A quadrant's number along the curve
     is read from its Gray code, after turning the axes as the curve enters the quadrant.
     """
-    n = len(cells)
     codes = range(2**n)
     gray = [k ^ k >> 1 for k in codes]
     entry = [0 if k == 0 else gray[(k - 1) // 2 * 2] for k in codes]
@@ -74,13 +70,17 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
                 steps.append(number << 16 | inside * n + (axis + turn[number] + 1) % n)
     table = F.array(*(F.lit(step) for step in steps))
 
-    def follow(place: Column, bit: Column) -> Column:
-        quadrant = sum((F.call_function("shiftright", cell, bit) % 2 * 2**k for k, cell in enumerate(cells)), F.lit(0))
+    def follow(cell: Column, place: Column, bit: Column) -> Column:
+        quadrant = sum((F.call_function("shiftright", F.get(cell, F.lit(k)), bit) % 2 * 2**k for k in range(n)), F.lit(0))
         step = F.get(table, ((place % 2**16) * 2**n + quadrant).cast("int"))
         return (F.shiftright(place, 16) * 2**n + F.shiftright(step, 16)) * 2**16 + step % 2**16
 
-    ends = F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), follow)
-    return F.shiftright(ends, 16)
+    def along(cell: Column) -> Column:
+        steps = F.sequence(F.lit(bits - 1), F.lit(0))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda place, bit: follow(cell, place, bit))
+
+    # As an array's only element the cell is computed once, not once for each bit.
+    return F.shiftright(F.get(F.transform(F.array(cell), along), F.lit(0)), 16)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, dimensions: list[str]) -> DataFrame:
@@ -92,7 +92,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, dimensions: list[str
     most of the rows is cut like any other run.  Nulls sort first; a null text is a text like others.
     """
     spark = docs.sparkSession
-    curve = hilbert_index(bins(docs, dimensions))
+    curve = hilbert_index(bins(docs, dimensions), len(dimensions))
     keyed = docs.drop("shard", "slot").withColumns({"_curve": curve, "_copies": F.xxhash64("text")})
     order = ["_curve", "_copies", "doc_id"]
     in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())

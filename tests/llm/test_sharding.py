@@ -15,7 +15,7 @@ def test_curve_visits_each_cell_by_single_steps(spark, dimensions, bits):
     cells = spark.range(2 ** (bits * dimensions)).select(
         *(F.shiftright("id", bits * k).bitwiseAND(2**bits - 1).cast("int").alias(name) for k, name in enumerate(names))
     )
-    rows = cells.withColumn("place", sharding.hilbert_index([F.col(name) for name in names], bits)).orderBy("place").collect()
+    rows = cells.withColumn("place", sharding.hilbert_index(F.array(*names), dimensions, bits)).orderBy("place").collect()
     assert [row.place for row in rows] == list(range(len(rows)))
     assert all(sum(abs(x - y) for x, y in zip(a[:-1], b[:-1])) == 1 for a, b in zip(rows, rows[1:]))
 
