@@ -7,7 +7,7 @@ probability Jaccard similarity of the documents.  Documents that agree in a whol
 are candidates; a pair is linked when the exact Jaccard similarity of its shingles is high enough.
 
 Groups of copies may be very large, so pairs within a bucket are never listed.  Equal texts are one
-node.  Each is first compared with one leader that it shares a bucket with, which settles groups of copies.
+node.  In each bucket all others are compared with one leader, which settles groups of copies.
 Buckets that still hold several classes go on with a bounded number of leaders, which joins most of
 a large family.  In what then remains mixed, texts outside a bucket's largest class are compared
 with all others a block at a time inside a task, and only classes found to be linked come out.
@@ -40,6 +40,9 @@ REGISTERS = BANDS * BAND_SIZE
 #: Texts of a mixed bucket that all its others are compared with in the second step, about.
 LEADERS = 16
 
+#: Hash values in the broadcast filter of needed nodes, eight bytes each.
+FILTER_VALUES = 1 << 20
+
 #: Shingles and texts of a block in the last step, about.
 BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 14, 128
 
@@ -121,9 +124,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 def shingle_sets(nodes: DataFrame, sketched: DataFrame) -> DataFrame:
     """The shingles of the given nodes, and of few others, one row per node: node, set.
 
-    A semi-join on a few hash values, bounded in number, keeps most unneeded sets out of the shuffle.
+    A semi-join on hash values keeps most unneeded sets out of the shuffle while fewer nodes are
+    needed than there are values; their number bounds what is broadcast.
     """
-    part = F.pmod(F.xxhash64("node"), F.lit(1 << 18))
+    part = F.pmod(F.xxhash64("node"), F.lit(FILTER_VALUES))
     needed = F.broadcast(nodes.select(part.alias("part")).distinct())
     wanted = sketched.select("node", "shingles", part.alias("part")).join(needed, "part", "left_semi")
     return wanted.groupBy("node").agg(F.first("shingles").alias("set"))
@@ -254,15 +258,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     leaders = listed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
     leaders = leaders.where(F.col("lead") < F.col("last")).drop("last")
     members = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "members-0")
-    # One leader a text settles most groups of copies; the later steps compare what it leaves apart.
-    pairs = members.groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b")).where("a <> b")
+    pairs = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
     links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0", "pairs-0")
     labels = kept(components(links, f"{folder}/components-0"), "labels-0", "components-0")
 
     # The same texts lead in all their buckets as far as possible, and a pair is made in the first bucket it shares.
     buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
     place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20))
-    members = mixed_buckets(members.drop("lead"), labels)
+    members = mixed_buckets(members.where("node <> lead").drop("lead"), labels)
     members = kept(members.withColumn("leads", place * F.col("members") < LEADERS << 20), "members-1", "members-0", "labels-0")
     ahead = members.where("leads").select(
         "bucket", F.col("node").alias("lead"), F.col("label").alias("lead_label"), buckets.alias("lead_buckets")
