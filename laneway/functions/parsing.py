@@ -64,3 +64,16 @@ def parse_reason(value: Column, time: Column, count: Column) -> Column:
         .when(time.isNull(), F.lit("bad_time"))
         .when(count.isNull(), F.lit("bad_count"))
     )
+
+
+# Characters that some producers send: no-break space, byte-order mark, and full-width digits.
+_INVISIBLE = "\u00a0\ufeff"
+_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
+
+def repaired(value: Column) -> Column:
+    """The payload without no-break spaces and byte-order marks, its full-width digits as ASCII ones.
+
+    A payload that parses as it is still parses to the same fields.
+    """
+    return F.translate(value, _FULL_WIDTH_DIGITS + _INVISIBLE, "0123456789")

@@ -205,3 +205,10 @@ def versions(base: DataFrame, replayed: DataFrame, key: str = "name", value_cols
     first = edges.groupBy(key).agg(F.min("change_id").alias("to_change"))
     nothing = [F.lit(None).cast(changed.schema[c].dataType).alias(c) for c in ("from_change", "from_time")]
     return base.join(first, key, "left").select(key, *value_cols, *nothing, "to_change").unionByName(changed)
+
+
+def forgotten(replayed: DataFrame, key: str = "name") -> DataFrame:
+    """Keys whose row a delete removed and that are absent in the end, with that last delete's ``change_id``."""
+    removed = F.when(F.col("effective") & (F.col("op_n") == "delete"), F.col("change_id"))
+    last = replayed.groupBy(key).agg(F.max(removed).alias("removed_by"), F.max_by("present_after", "change_id").alias("present"))
+    return last.where(F.col("removed_by").isNotNull() & ~F.col("present")).select(key, "removed_by")

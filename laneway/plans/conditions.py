@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laneway.functions.measures import utc_date
+from laneway.functions.parsing import repaired
+from laneway.operators.readings import classify, distinct_readings, quarantined_records
 from laneway.operators.windows import (
     finish,
     merge_panes,
@@ -23,7 +25,7 @@ from laneway.operators.windows import (
 from laneway.plans.traffic import SLIDING_WINDOW_STATS_SQL, WINDOW_COLUMNS, sliding_window_stats
 from laneway.session import new_run_dir, run_database
 from laneway.sources.keyed_table import KeyedTable, Layout
-from laneway.sources.topic import read_table
+from laneway.sources.topic import RECORD_ID, read_table, read_topic, table_path
 
 DAY_MS = 86_400_000
 
@@ -147,3 +149,62 @@ def chunked_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         windows = panes_to_windows(around, 60_000, 5_000).join(touched, "as_of_time", "left_semi")
         table.put(finish(windows).select(*WINDOW_COLUMNS))
     return table.scan()
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), nullable=False),
+        T.StructField("topic_partition", T.IntegerType(), nullable=False),
+        T.StructField("record_offset", T.LongType(), nullable=False),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def quarantine_table(spark: SparkSession, name: str, records_per_part: int = 1 << 24) -> KeyedTable:
+    """A table of records that did not parse, keyed by record, in parts by offset."""
+    layout = Layout("hash", tuple(RECORD_ID), buckets=4, period_column="record_offset", period_ms=records_per_part)
+    return KeyedTable.create(spark, name, QUARANTINE_SCHEMA, RECORD_ID, layout)
+
+
+def replay_quarantine(records: DataFrame, quarantine: KeyedTable, table: KeyedTable) -> int:
+    """Parses quarantined records again by the repaired rule, and merges what parses into ``table``.
+
+    Windows that hold a recovered reading are computed anew from the topic, so a replay that is cut
+    short and started again counts nothing twice.  Recovered records leave the quarantine last.
+    Returns their number.
+    """
+    folder = new_run_dir(quarantine.spark, "recovered")
+    again = classify(quarantine.scan().withColumn("value", repaired(F.col("value"))))
+    again.where(F.col("reason").isNull()).write.parquet(folder)
+    recovered = quarantine.spark.read.schema(again.schema).parquet(folder)
+    number = recovered.count()
+    if number:
+        touched = windows_with(pane_measures(recovered, 5_000), 60_000, 5_000)
+        readings = distinct_readings(records.withColumn("value", repaired(F.col("value"))))
+        around = pane_measures(readings, 5_000).join(panes_of(touched, 60_000, 5_000), "pane_start", "left_semi")
+        windows = panes_to_windows(around, 60_000, 5_000).join(touched, "as_of_time", "left_semi")
+        table.put(finish(windows).select(*WINDOW_COLUMNS))
+        quarantine.delete(recovered.select(*RECORD_ID))
+    return number
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conditions table after quarantined records were parsed again by a repaired rule."""
+    records = read_topic(spark, table_path(data_dir, "traffic_messages"))
+    table = conditions_table(spark)
+    table.upsert(sliding_window_stats(spark, data_dir))
+    quarantine = quarantine_table(spark, f"{run_database(spark)}.quarantine")
+    quarantine.put(quarantined_records(records))
+    replay_quarantine(records, quarantine, table)
+    return table.scan()
+
+
+QUARANTINE_REPLAY_SQL = SLIDING_WINDOW_STATS_SQL.replace(
+    "SELECT DISTINCT * FROM traffic_messages",
+    """SELECT DISTINCT * REPLACE (
+         translate(replace(replace(value, chr(160), ''), chr(65279), ''), '０１２３４５６７８９', '0123456789') AS value)
+       FROM traffic_messages""",
+)

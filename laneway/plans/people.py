@@ -15,7 +15,7 @@ from laneway.sources.keyed_table import KeyedTable, Layout
 from laneway.functions.measures import utc_date
 from laneway.operators import changelog
 from laneway.operators.compare import apply_differences, differences
-from laneway.session import new_run_dir, run_database
+from laneway.session import new_run_dir, remove_own_path, run_database
 from laneway.sources.topic import read_table
 
 PEOPLE_SCHEMA = T.StructType(
@@ -339,8 +339,7 @@ def upsert_after_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_table_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, bulk insert, delete, upsert, update, add columns and read back, each persisted."""
-    table = new_people_table(spark)
-    table.insert(people(spark, data_dir))
+    table = loaded_people_table(spark, data_dir)
     table.delete(offered(spark, data_dir, "delete"), on_missing="ignore", strict=False)
     table.upsert(offered(spark, data_dir, "upsert"), order_by="change_id", strict=False)
     table.update(offered(spark, data_dir, "update"), order_by="change_id", on_missing="ignore", strict=False)
@@ -711,3 +710,55 @@ SELECT day, CAST((SELECT count(*) FROM people)
 FROM (SELECT DISTINCT CAST(changed_at AS DATE) AS day FROM people_changes WHERE changed_at IS NOT NULL)
 LEFT JOIN counts USING (day)
 """
+
+
+CHANGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), nullable=False),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("city", T.StringType()),
+    ]
+)
+
+
+def stored_change_log(spark: SparkSession, data_dir: str, changes_per_part: int = 1 << 22) -> KeyedTable:
+    """The change log as a table keyed by change, in parts by ``change_id``."""
+    layout = Layout("hash", ("change_id",), buckets=1, period_column="change_id", period_ms=changes_per_part)
+    log = KeyedTable.create(spark, f"{run_database(spark)}.people_log", CHANGE_LOG_SCHEMA, ["change_id"], layout)
+    log.put(changes(spark, data_dir).select(*CHANGE_LOG_SCHEMA.fieldNames()))
+    return log
+
+
+def forget_deleted(base: DataFrame, log: KeyedTable) -> None:
+    """Erases from ``log`` what it tells of people whose rows were deleted, but for the deletion.
+
+    Replaying the log on ``base`` gives the same table afterwards.  Parts that hold erased rows are
+    written anew and their old files removed.
+    """
+    valid, _ = changelog.normalize(log.scan())
+    gone = changelog.forgotten(changelog.replay(base, valid))
+    folder = new_run_dir(log.spark, "forgotten")
+    log.scan().join(gone, "name").select("change_id", "changed_at", "op", "removed_by", "name").write.parquet(folder)
+    rows = log.spark.read.parquet(folder)
+    kept = rows.where("change_id = removed_by").select("change_id", "changed_at", "op", "name")
+    log.replace(rows.select("change_id"), kept.withColumns({"age": F.lit(None), "city": F.lit(None)}))
+    remove_own_path(log.spark, folder)
+
+
+def forget_deleted_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log without what it told about deleted people."""
+    log = stored_change_log(spark, data_dir)
+    forget_deleted(people(spark, data_dir), log)
+    return log.scan()
+
+
+FORGET_DELETED_PEOPLE_SQL = _REPLAYED_SQL.format(where="", order="change_id") + """
+, gone AS (SELECT name, max(change_id) FILTER (WHERE eff AND o = 'delete') AS removed_by
+           FROM replayed GROUP BY name HAVING removed_by IS NOT NULL AND NOT arg_max(pa, change_id))
+SELECT ch.change_id, ch.changed_at, ch.op, ch.name, CASE WHEN gone.name IS NULL THEN ch.age END AS age,
+       CASE WHEN gone.name IS NULL THEN ch.city END AS city
+FROM ch LEFT JOIN gone ON ch.name = gone.name WHERE gone.name IS NULL OR ch.change_id = removed_by
+"""

@@ -609,3 +609,58 @@ def readings_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     clean.write.mode("overwrite").parquet(f"{target}/validated")
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
+
+
+# --- Consumers and history ----------------------------------------------------------------------
+
+
+def consumer_read_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the topic's records waited for each consumer group, per hour of arrival."""
+    return reports.read_delays(read_table(spark, data_dir, "consumer_offsets"), topic(spark, data_dir))
+
+
+CONSUMER_READ_DELAY_SQL = """
+WITH rec AS (SELECT DISTINCT topic, topic_partition, record_offset, arrival_time FROM traffic_messages),
+waits AS (
+  SELECT g.group_id, r.arrival_time,
+         (SELECT min(epoch_us(c.committed_at)) FROM consumer_offsets c
+          WHERE c.group_id = g.group_id AND c.topic = r.topic AND c.topic_partition = r.topic_partition
+            AND c.committed_offset > r.record_offset) - epoch_us(r.arrival_time) AS wait
+  FROM rec r JOIN (SELECT DISTINCT group_id, topic FROM consumer_offsets) g ON g.topic = r.topic)
+SELECT group_id, epoch_us(arrival_time) // 3600000000 * 3600000 AS hour_start, count(*) AS records,
+       count(*) - count(wait) AS unread, avg(wait) / 1e6 AS avg_wait_s, max(wait) / 1e6 AS max_wait_s
+FROM waits GROUP BY 1, 2
+"""
+
+MIN_TIME_MS = 1_000_000_000_000
+MAX_TIME_MS = 9_999_999_999_999
+
+
+def traffic_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's hourly traffic beside its archive at the same hour of day.
+
+    Only readings with a sensor, a count of 0 to 99 and a time in milliseconds take part.
+    """
+    plausible = (
+        F.col("msg_key").isNotNull()
+        & F.col("number_of_vehicles").between(0, 99)
+        & F.col("measurement_time").between(MIN_TIME_MS, MAX_TIME_MS)
+    )
+    live = distinct_readings(topic(spark, data_dir), extra_cols=("msg_key",)).where(plausible)
+    archive = readings_archive(spark, data_dir).select("station", "measurement_time", "number_of_vehicles", "loaded_at")
+    archive = archive.withColumnRenamed("station", "msg_key").where(plausible).distinct()
+    return reports.traffic_against_history(live, archive)
+
+
+TRAFFIC_AGAINST_HISTORY_SQL = READINGS_SQL + """
+, live AS (SELECT msg_key, measurement_time // 3600000 * 3600000 AS hour_start, count(*) AS n, sum(number_of_vehicles) AS s
+           FROM readings WHERE msg_key IS NOT NULL AND number_of_vehicles BETWEEN 0 AND 99
+             AND measurement_time BETWEEN 1000000000000 AND 9999999999999 GROUP BY ALL),
+usual AS (SELECT station, measurement_time // 3600000 % 24 AS h, count(*) AS n, sum(number_of_vehicles) AS s
+          FROM (SELECT DISTINCT station, measurement_time, number_of_vehicles, loaded_at FROM traffic_readings)
+          WHERE station IS NOT NULL AND number_of_vehicles BETWEEN 0 AND 99
+            AND measurement_time BETWEEN 1000000000000 AND 9999999999999 GROUP BY ALL)
+SELECT msg_key, hour_start, live.n AS readings, CAST((200 * live.s + live.n) // (2 * live.n) AS DOUBLE) / 100 AS avg_num_veh,
+       coalesce(usual.n, 0) AS usual_readings, CAST((200 * usual.s + usual.n) // (2 * usual.n) AS DOUBLE) / 100 AS usual_avg
+FROM live LEFT JOIN usual ON station = msg_key AND h = hour_start // 3600000 % 24
+"""

@@ -16,7 +16,10 @@ touches:
 
 The layout is a partition column computed from the key alone: ``_layout`` is a hash bucket
 ``pmod(xxhash64(key), N)`` or a range number from explicit split points, so a change set's
-partitions are known without reading the table.  An optional ``_period`` partition (key time
+partitions are known without reading the table.  ``Layout.ranges_from_sample`` picks as many
+ranges as the table's size asks for, so a few changed rows rewrite a few ranges however large the
+table is.  Rows are shuffled by partition before they are written, so each partition gets few
+files.  An optional ``_period`` partition (key time
 floored to a period) keeps time-keyed tables from rewriting their whole history.  Files are
 sorted by key inside each partition, so point lookups skip files by their min/max statistics.
 
@@ -75,14 +78,18 @@ class Layout:
         return Layout(**raw)
 
     @staticmethod
-    def ranges_from_sample(df: DataFrame, column: str, ranges: int = 8, per_range: int = 250) -> "Layout":
-        """A layout of ``ranges`` ranges of ``column``, the same number at every table size.
-
-        Split points cut a sample of about ``ranges * per_range`` values evenly; equal split
-        points, which only very small or uniform tables give, become one.
+    def ranges_from_sample(
+        df: DataFrame, column: str, ranges: int | None = None, rows_per_range: int = 2_000_000, per_range: int = 250
+    ) -> "Layout":
+        """A layout of ``ranges`` ranges of ``column``; by default of about ``rows_per_range`` rows each.
+
+        The default number lies between 8 and 4096.  Split points cut a sample of about
+        ``per_range`` values a range evenly, so at most a million short values reach the driver;
+        equal split points, which only very small or uniform tables give, become one.
         """
-        wanted = ranges * per_range
-        share = min(1.0, wanted / max(1, df.count()))
+        rows = df.count()
+        ranges = ranges or min(4096, max(8, -(-rows // rows_per_range)))
+        share = min(1.0, ranges * per_range / max(1, rows))
         place = F.pmod(F.xxhash64(column), F.lit(1 << 30)) / (1 << 30)
         values = df.select(column).where(F.col(column).isNotNull() & (place < share)).distinct()
         sample = sorted(r[0] for r in values.collect())
@@ -98,10 +105,7 @@ class Layout:
         if self.kind == "hash":
             layout = F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
         elif self.kind == "range":
-            layout = F.lit(1)
-            for split in self.splits:
-                layout = layout + F.when(cols[0] >= F.lit(split), 1).otherwise(0)
-            layout = layout.cast("int")
+            layout = (_splits_up_to(cols[0], self.splits) + 1).cast("int")
         else:
             layout = F.lit(0)
         out = {}
@@ -112,6 +116,19 @@ class Layout:
         return out
 
 
+def _splits_up_to(value: Column, splits: tuple[str, ...]) -> Column:
+    """How many of the sorted ``splits`` are not above ``value``, by binary search."""
+    if not splits:
+        return F.lit(0)
+    points = F.array(*[F.lit(split) for split in splits])
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(splits).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: found + F.when(F.get(points, found + step - 1) <= value, step).otherwise(0),
+    )
+
+
 @dataclass
 class MergeReport:
     """What a mutation did: rows refused (with ``reason``) and their counts per reason."""
@@ -294,20 +311,24 @@ class KeyedTable:
         values = [F.struct(*[F.lit(row[c]).alias(c) for c in cols]) for row in touched]
         return F.struct(*[F.col(c) for c in cols]).isin(*values)
 
-    def lookup_frame(self, keys: DataFrame) -> DataFrame:
+    def lookup_frame(self, keys: DataFrame, by: list[str] | None = None) -> DataFrame:
         """Rows whose key appears in ``keys`` (any size), by a semi-join on the key and layout.
 
+        ``by`` names the key columns to match, which must be those the layout is made from or
+        more; by default all.
+
         The probe keys get the same layout values as the stored rows and the join includes the
         partition columns.  A small probe side is broadcast; when it is selective, dynamic
         partition pruning can also skip partitions no probe key can be in.
         """
         schema = self.schema()
-        probe = keys.select(*[F.col(_quote(k)).cast(schema[k].dataType).alias(k) for k in self.key]).distinct()
+        by = by or self.key
+        probe = keys.select(*[F.col(_quote(k)).cast(schema[k].dataType).alias(k) for k in by]).distinct()
         probe = probe.withColumns(self.layout.expressions(schema))
         stored = self.spark.table(self.name)
         # Null keys match only where they are keys like others; plain equality keeps partition pruning.
         same = [stored[c] == probe[c] for c in self.layout.partition_columns()]
-        same += [stored[k].eqNullSafe(probe[k]) if k not in self.not_null else stored[k] == probe[k] for k in self.key]
+        same += [stored[k].eqNullSafe(probe[k]) if k not in self.not_null else stored[k] == probe[k] for k in by]
         return stored.join(probe, same, "left_semi").select(*[_quote(c) for c in self.columns()])
 
     def describe(self) -> DataFrame:
@@ -540,7 +561,9 @@ class KeyedTable:
         if not touched:
             return
         part_cols = self.layout.partition_columns()
-        merged.sortWithinPartitions(*part_cols, *self.key).write.parquet(staging)
+        # Rows of a partition meet in one task, or in a few where it is large.
+        placed = merged.hint("rebalance", *[F.col(c) for c in part_cols])
+        placed.sortWithinPartitions(*part_cols, *self.key).write.parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
         stored_order = [_quote(c) for c in self.stored_columns()]
         present = None

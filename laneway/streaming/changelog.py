@@ -3,7 +3,8 @@
 Each micro-batch of change rows is appended (idempotently, keyed by name and change_id) to a
 stored log; the names it touches are then recomputed from the base snapshot plus *all* their
 logged changes with the parallel replay of :mod:`laneway.operators.changelog`, and their rows
-in the target table are replaced.  Recomputing a touched name from its whole history makes
+in the target table are replaced.  Log and snapshot have the target's layout, so a batch reads and
+rewrites only the partitions of the names it touches.  Recomputing a touched name from its whole history makes
 the result independent of how the log is cut into batches or in which order files arrive,
 and makes a replayed batch harmless.  Rows with a NULL name or an unknown op go to a
 quarantine folder.
@@ -11,11 +12,13 @@ quarantine folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from laneway.operators import changelog
-from laneway.sources.keyed_table import KeyedTable, Layout
+from laneway.sources.keyed_table import KeyedTable
 from laneway.streaming.runner import with_trigger
 
 CHANGES_SCHEMA = T.StructType(
@@ -45,15 +48,20 @@ LOG_SCHEMA = T.StructType(
 def start_change_log_stream(
     spark: SparkSession,
     changes: DataFrame,
-    base: DataFrame,
+    base: KeyedTable,
     target: KeyedTable,
     log_name: str,
     checkpoint: str,
     quarantine_dir: str,
     trigger: dict | None = None,
+    then: Callable[[DataFrame], None] | None = None,
 ):
-    """Apply a stream of change rows to ``target``, which starts as a copy of ``base``."""
-    log = KeyedTable.create(spark, log_name, LOG_SCHEMA, ["name", "change_id"], Layout("hash", ("name",)))
+    """Apply a stream of change rows to ``target``, which starts as a copy of ``base``.
+
+    ``then`` is called with the names that a batch touched once their rows are written, and again
+    when the batch is replayed.
+    """
+    log = KeyedTable.create(spark, log_name, LOG_SCHEMA, ["name", "change_id"], target.layout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -67,10 +75,12 @@ def start_change_log_stream(
             return
         log.upsert(valid)
         touched = valid.select("name").distinct()
-        history = log.scan().join(touched, "name", "left_semi")
-        base_touched = base.join(touched, "name", "left_semi")
+        history = log.lookup_frame(touched, by=["name"])
+        base_touched = base.lookup_frame(touched)
         replayed = changelog.replay(base_touched, history)
         target.replace(touched, changelog.final_table(base_touched, replayed))
+        if then:
+            then(touched)
         valid.unpersist()
         batch.unpersist()
 
