@@ -43,7 +43,10 @@ FILTER_BYTES = 1 << 21
 
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in mix(np.arange(1, 4, dtype=np.uint64)))
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
-_UPPER = np.array([65 <= b <= 90 for b in range(256)])
+# By the first two bytes of a word in UTF-8: whether it begins with a capital letter, of any alphabet up to U+07FF.
+_CAPITAL = np.zeros(1 << 16, bool)
+_CAPITAL[ord("A") << 8 : (ord("Z") + 1) << 8] = True
+_CAPITAL[[int.from_bytes(chr(c).encode()) for c in range(0x80, 0x800) if chr(c).isupper()]] = True
 _STOP = np.isin(np.arange(256), list(b".!?:\n\""))
 
 
@@ -72,7 +75,8 @@ def template_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     previous = np.append(0, ends[:-1])
     opens = np.ones(n, bool)
     opens[1:] = (stops[starts[1:]] > stops[previous[1:]]) | (owners[1:] != owners[:-1])
-    name = _UPPER[chunk.data[starts]] & ~opens & ~number
+    second = chunk.data[np.minimum(starts + 1, len(chunk.data) - 1)]
+    name = _CAPITAL[chunk.data[starts].astype(np.int64) << 8 | second] & ~opens & ~number
     at = np.minimum(np.searchsorted(_UNITS, own), len(_UNITS) - 1)
     unit = (_UNITS[at] == own) & np.append(False, number[:-1])[:n]
     code = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, own)))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,14 @@ def test_reworded_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(0, 7, False), (1, 7, True)]
 
 
+def test_names_with_accented_capitals_are_placeholders(spark):
+    item = "On Friday Émile drove 40 km to the old stone bridge and then walked 3 km along the river with Özlem before lunch"
+    other = item.replace("Émile", "Ярослав").replace("Özlem", "Łucja")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontaminate.leaked_items(docs(spark, [f"{prose(19, 20)}. {other}", item, item.lower()]), benchmark).collect()
+    assert [(r.doc_id, r.reworded) for r in sorted(found) if r.doc_id < 2] == [(0, True), (1, False)]
+
+
 def test_each_occurrence_of_a_benchmark_item_is_judged_alone(spark):
     """Made-up items whose template occurs again, with other values, in the document or in the item itself."""
     item = "On Friday Anna drove 40 km to the old stone bridge and then walked 3 km along the river with Peter before lunch"
@@ -145,6 +154,32 @@ def test_weak_credentials_need_their_counterpart():
     assert credentials.redact("x token=abcdefghijkl y", [(2, 0, 20)]) == "x <assign> y"
 
 
+def test_secrets_equal_plain_matching(spark):
+    """Texts put together at random from made-up parts of secrets, against each pattern on the whole text."""
+    parts = ["password", "API_KEY", "apikey", "Secret", "token", '"', "'", " : ", "=", " = ", "AKIA", "ABCDEFGH12345678", "0123456789abcdef",
+             "deadbeef", "hunter2", "x/y+z_.=-", "é", "\u212a", "\n", " ", " and "]  # made up for the test
+    pick = random.Random(20)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(600)] + [None, ""]
+    assign = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+    patterns = [
+        ("assign", assign + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        ("access", "(AKIA[A-Z0-9]+)", 18),
+        ("hex", "([0-9a-f]+)", 16),
+    ]
+    rows = {r.doc_id: r for r in credentials.find_secrets(docs(spark, texts)).collect()}
+    assert len(rows) == len(texts) and sum(r.n_assign for r in rows.values()) > 50
+    for k, text in enumerate(texts):
+        found = [
+            (m.start(), kind, f"{name}:{m.start()}:{m.end()}")
+            for kind, (name, pattern, least) in enumerate(patterns)
+            for m in re.finditer(pattern, text or "")
+            if len(m[1]) >= least
+        ]
+        counts = Counter(kind for _, kind, _ in found)
+        assert (rows[k].n_assign, rows[k].n_access, rows[k].n_hex) == (counts[0], counts[1], counts[2])
+        assert rows[k].base_sha256 == hashlib.sha256(",".join(s for _, _, s in sorted(found)).encode()).hexdigest()
+
+
 def test_archives_round_trip_and_repeat(spark):
     pages = [(3, "http://a.example/x y", "<p>é</p>"), (1, None, None), (2, "u", ""), (9, "u", "<p>é</p>"), (5, "u", "z" * 5000)]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
