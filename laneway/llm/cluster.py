@@ -50,14 +50,19 @@ def spread_join(rows: DataFrame, few: DataFrame, key: str, by: str, ways: int =
     return dealt.join(copied, [key, "_way"]).drop("_way")
 
 
-def split_join(rows: DataFrame, few: DataFrame, key: str, by: str, size: int = 1 << 16) -> DataFrame:
-    """Inner join with a table of one row per key, where only keys with over ``size`` rows are dealt out.
+def split_join(
+    rows: DataFrame, few: DataFrame, key: str, by: str, size: int = 1 << 16, counts: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join with a table of at most one row per key, where only keys with over ``size`` rows are dealt out.
 
     Like ``spread_join``, but rows of ``few`` are copied only for such keys, of which there is at
-    most one for ``size`` rows.  ``rows`` should be stored, as it is read twice.
+    most one for ``size`` rows.  ``rows`` should be stored, as it is read twice, unless ``counts``
+    gives each key's number of rows, n.
     """
-    large = F.broadcast(rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_ways")).where("_ways > 1"))
+    if counts is None:
+        counts = rows.groupBy(key).agg(F.count("*").alias("n"))
+    large = F.broadcast(counts.select(key, F.ceil(F.col("n") / size).alias("_ways")).where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1).cast("long"))
     dealt = rows.join(large, key, "left").withColumn("_way", F.pmod(F.xxhash64(by), ways)).drop("_ways")
     copied = few.join(large, key, "left").withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
-    return dealt.join(copied.drop("_ways"), [key, "_way"]).drop("_way")
+    return dealt.join(copied.drop("_ways"), [key, "_way"], how).drop("_way")

@@ -255,9 +255,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     sketched = kept(sketches(docs), "sketches")
     listed = sketched.select("node", F.explode("buckets").alias("bucket"))
-    leaders = listed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-    leaders = leaders.where(F.col("lead") < F.col("last")).drop("last")
-    members = kept(spread_join(listed, leaders, "bucket", by="node").distinct(), "members-0")
+    leaders = listed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"), F.count("*").alias("n"))
+    leaders = kept(leaders.where(F.col("lead") < F.col("last")).drop("last"), "leaders")
+    members = split_join(listed, leaders.drop("n"), "bucket", by="node", counts=leaders)
+    members = kept(members.distinct(), "members-0", "leaders")
     pairs = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
     links = kept(similar(kept(pairs, "pairs-0"), sketched, similarity), "links-0", "pairs-0")
     labels = kept(components(links, f"{folder}/components-0"), "labels-0", "components-0")
@@ -285,12 +286,15 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links = links.unionByName(kept(linked_classes(texts, similarity), "links-2", "texts", "possible", "members-2"))
     labels = kept(components(links, f"{folder}/components-2"), "labels-2", "components-2")
 
-    nodes = sketched.select("node", "doc_id").groupBy("node").agg(F.min("doc_id").alias("first"))
-    nodes = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    firsts = nodes.groupBy("label").agg(F.min("first").alias("class_id"))
-    classes = kept(spread_join(nodes.select("node", "label"), firsts, "label", by="node"), "classes")
-    out = spread_join(sketched.select("doc_id", "node"), classes.select("node", "class_id"), "node", by="doc_id")
+    # A text that stands alone is its own class; only the others take part in the joins by class and by text.
+    texts = sketched.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).join(labels, "node", "left")
+    texts = kept(texts.where("n > 1 or label is not null").withColumn("label", F.coalesce("label", "node")), "repeated")
+    firsts = texts.groupBy("label").agg(F.min("first").alias("class_id"))
+    classes = kept(split_join(texts, firsts, "label", by="node").select("node", "n", "class_id"), "classes")
+    rows = sketched.select("doc_id", "node")
+    found = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
+    out = split_join(rows, classes, "node", by="doc_id", counts=classes, how="left").withColumn("class_id", found)
     out = kept(out.select("doc_id", "class_id"), "result")
-    for name in ("sketches", "classes", "links-0", "links-1", "links-2", "labels-2"):
+    for name in ("sketches", "repeated", "classes", "links-0", "links-1", "links-2", "labels-2"):
         remove_own_path(spark, f"{folder}/{name}")
     return out
