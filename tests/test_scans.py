@@ -2,7 +2,8 @@
 
 import random
 
-from laneway.operators.scans import with_previous
+from laneway.operators import readings
+from laneway.operators.scans import gaps, with_previous
 
 
 def test_previous_across_small_chunks(spark):
@@ -16,3 +17,19 @@ def test_previous_across_small_chunks(spark):
         for i, v in enumerate(values):
             expected[(g, v)] = values[i - 1] if i else None
     assert got == expected
+
+
+def test_gaps_within_and_between_chunks_count_once(spark):
+    rows = [("a", v) for v in (1, 2, 2, 5, 5, 99, 100, 300)] + [("b", 7), ("b", 8), (None, 1), (None, 4)]
+    found = gaps(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", 1, chunk_width=100, tasks=3)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("a", 2, 5), ("a", 5, 99), ("a", 100, 300), (None, 1, 4)], key=str
+    )
+
+
+def test_records_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(readings, "RECORDS_PER_TASK", 10)
+    records = spark.range(2_000).selectExpr("string(id % 2) AS topic", "int(id % 4) AS topic_partition", "id % 1000 AS record_offset")
+    unique = readings.distinct_records(records)
+    assert unique.rdd.getNumPartitions() == 200
+    assert unique.count() == 1_000
