@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from laneway.operators import reports
+from laneway.operators.readings import distinct_records
 from laneway.operators.scans import with_greatest_so_far
 from laneway.plans import traffic
 from laneway.sources.topic import RECORD_ID
@@ -76,3 +77,11 @@ def test_further_copies_of_archive_rows_are_set_aside_in_blocks(spark, monkeypat
     clean, quarantine = traffic.validate_archive(archive)
     assert sorted(str(r.station) for r in clean.collect()) == ["None", "a", "b"]
     assert sorted(str(r.station) for r in quarantine.collect()) == ["None"] + ["a"] * 7
+
+
+def test_tasks_compare_equal_numbers_of_records_however_long_the_topic_is(spark):
+    ids = ["CAST(id % 2 AS STRING) AS topic", "CAST(id % 3 AS INT) AS topic_partition", "id AS record_offset"]
+    records = spark.range(3_200_000).selectExpr(*ids)
+    shares = distinct_records(records).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert shares[0] == 3_200_000
+    assert shares[1] < 300_000
