@@ -34,6 +34,10 @@ CASES = [
     ("1000,7　", 1000, None, "bad_count"),
     ("1000,7 ", 1000, None, "bad_count"),
     ("1000,+", 1000, None, "bad_count"),
+    ("1000,7.", 1000, None, "bad_count"),
+    ("1000.0,7", None, 7, "bad_time"),
+    ("\x7f1000,7", None, 7, "bad_time"),
+    ("1000,7\x7f", 1000, None, "bad_count"),
 ]
 
 
