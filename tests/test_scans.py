@@ -33,3 +33,9 @@ def test_records_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
     unique = readings.distinct_records(records)
     assert unique.rdd.getNumPartitions() == 200
     assert unique.count() == 1_000
+
+
+def test_a_large_topic_is_shuffled_without_sorting_and_a_larger_one_in_bounded_tasks():
+    assert readings.tasks_for_count(6_000_000) == 24
+    assert readings.tasks_for_count(60_000_000) == readings.tasks_for_count(360_000_000) == 200
+    assert readings.tasks_for_count(4_000_000_000) == 2_000
