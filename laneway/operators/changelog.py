stream_change_log_upsert: replay changes with fewer joins and scans

Symptom: applying a batch of people changes shuffled many times the data it changes and read the same log rows over and over.
Evidence: each of the two scans in the replay reads its input twice, so the final table read the logged changes up to 16 times; batch copies were removed three times. 300,936 changes to 600,000 people: 500 MB shuffled, 15.8 million rows read, 0.38 GB of disk, 4802 JVM CPU seconds a GB.
Fix: base rows join the replay's per-chunk carry instead of a join of their own, the final table takes the last values with a plain max so Spark drops the second scan, and a batch keeps its deduplicated changes and the rows it looked up until it ends.
Effect: at 1 GB of input CPU 1438 -> 1122 s, shuffle 5.57 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 306 -> 176 MB; at 6 GB of input CPU 4716 -> 2707 s, shuffle 32.78 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 18.88 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1450 -> 971 s, shuffle 5.55 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 306 -> 176 MB.

@@ -48,11 +48,14 @@ def last_before(
     chunk_cols: list[str],
     value: Column,
     out: str,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out``: the last non-NULL ``value`` on an earlier row of the group, in order.
 
     ``chunk_cols`` must not decrease along ``order_cols``; rows of one ``(group, chunk)`` are
-    evaluated together and earlier chunks contribute through a per-chunk carry.
+    evaluated together and earlier chunks contribute through a per-chunk carry.  The columns of
+    ``start``, one row per group, are added by way of the carry, so a group with very many rows
+    never meets them in a single join task.
     """
     keys = [*group_cols, *chunk_cols]
     tagged = df.withColumn("_val", value)
@@ -63,6 +66,8 @@ def last_before(
     )
     prior = Window.partitionBy(*group_cols).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_last.select(*keys, F.last(F.col("_m")["_v"], ignorenulls=True).over(prior).alias("_carry"))
+    if start is not None:
+        carry = carry.join(start, group_cols, "left")
     joined = within.join(carry, keys, "left")
     return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop("_val", "_within", "_carry")
 
@@ -78,7 +83,8 @@ def replay(
     """Every valid change with the key's state before and after it.
 
     Adds ``present_before``/``present_after`` (booleans), ``values_before``/``values_after``
-    (structs of ``value_cols``) and ``effective`` (whether the change altered the table).
+    (structs of ``value_cols``), ``effective`` (whether the change altered the table) and
+    ``base_values`` (those of the key's base row, NULL without one).
     ``order_cols`` orders changes within a key; its last column must be ``change_id``.
     """
     order = list(order_cols)
@@ -86,16 +92,11 @@ def replay(
     chunk = [*order[:-1], "_chunk"]
     rows = valid.withColumn("_chunk", F.col("change_id") - F.pmod(F.col("change_id"), F.lit(chunk_ids)))
     base_state = base.select(
-        F.col(key), F.lit(True).alias("_in_base"), F.struct(*[F.col(c) for c in value_cols]).alias("_base_values")
+        F.col(key), F.lit(True).alias("_in_base"), F.struct(*[F.col(c) for c in value_cols]).alias("base_values")
     )
-    # The base row reaches the changes through the (key, chunk) table, one row per chunk, so a
-    # key with very many changes never meets its base row in a single join task.
-    chunk_keys = [key, *chunk]
-    initial = rows.select(*chunk_keys).distinct().join(base_state, key, "left")
-    rows = rows.join(initial, chunk_keys, "left")
     op = F.col("op_n")
     sets_presence = F.when(op == "delete", F.lit(False)).when(op != "update", F.lit(True))
-    rows = last_before(rows, [key], order, chunk, sets_presence, "_prev_presence")
+    rows = last_before(rows, [key], order, chunk, sets_presence, "_prev_presence", start=base_state)
     present_before = F.coalesce(F.col("_prev_presence"), F.col("_in_base"), F.lit(False))
     rows = rows.withColumn("present_before", present_before)
     pb = F.col("present_before")
@@ -107,11 +108,11 @@ def replay(
     rows = rows.withColumn("effective", effective)
     sets_values = F.when(F.col("effective") & (op != "delete"), values)
     rows = last_before(rows, [key], order, chunk, sets_values, "_prev_values")
-    rows = rows.withColumn("values_before", F.coalesce(F.col("_prev_values"), F.col("_base_values")))
+    rows = rows.withColumn("values_before", F.coalesce(F.col("_prev_values"), F.col("base_values")))
     present_after = F.when(F.col("effective"), op != "delete").otherwise(pb)
     values_after = F.when(F.col("effective") & (op != "delete"), values).otherwise(F.col("values_before"))
     return rows.withColumns({"present_after": present_after, "values_after": values_after}).drop(
-        "_chunk", "_prev_presence", "_prev_values", "_in_base", "_base_values"
+        "_chunk", "_prev_presence", "_prev_values", "_in_base"
     )
 
 
@@ -122,13 +123,18 @@ def final_table(
     value_cols: tuple[str, ...] = ("age", "city"),
     order_cols: tuple[str, ...] = ("change_id",),
 ) -> DataFrame:
-    """The table after every change: untouched base rows plus each changed key's last state."""
+    """The table after every change: untouched base rows plus each changed key's last state.
+
+    The last values are those of the last change that set some, or the base row's.  ``max`` over
+    what each change did finds them, so Spark leaves out the scan for the values before each change.
+    """
+    sets_values = F.col("effective") & (F.col("op_n") != "delete")
     last = replayed.groupBy(key).agg(
-        F.max_by(F.struct("present_after", "values_after"), F.struct(*order_cols)).alias("_s")
-    )
-    changed = last.where(F.col("_s.present_after")).select(
-        key, *[F.col("_s.values_after")[c].alias(c) for c in value_cols]
+        F.max(F.struct(*order_cols, "present_after", "base_values")).alias("_last"),
+        F.max(F.when(sets_values, F.struct(*order_cols, F.struct(*value_cols).alias("values")))).alias("_set"),
     )
+    values = F.coalesce(F.col("_set.values"), F.col("_last.base_values"))
+    changed = last.where(F.col("_last.present_after")).select(key, *[values[c].alias(c) for c in value_cols])
     untouched = base.join(replayed.select(key).distinct(), key, "left_anti").select(key, *value_cols)
     return untouched.unionByName(changed)
 

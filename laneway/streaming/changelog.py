@@ -64,7 +64,8 @@ def start_change_log_stream(
     log = KeyedTable.create(spark, log_name, LOG_SCHEMA, ["name", "change_id"], target.layout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Copies go before the rows are kept, so valid and refused rows need no shuffle of their own.
+        batch = batch.dropDuplicates(["change_id"]).persist()
         valid, refused = changelog.normalize(batch)
         if not refused.isEmpty():
             refused.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
@@ -74,15 +75,16 @@ def start_change_log_stream(
             batch.unpersist()
             return
         log.upsert(valid)
-        touched = valid.select("name").distinct()
-        history = log.lookup_frame(touched, by=["name"])
-        base_touched = base.lookup_frame(touched)
+        # The replay reads each of these several times.
+        touched = valid.select("name").distinct().persist()
+        history = log.lookup_frame(touched, by=["name"]).persist()
+        base_touched = base.lookup_frame(touched).persist()
         replayed = changelog.replay(base_touched, history)
         target.replace(touched, changelog.final_table(base_touched, replayed))
         if then:
             then(touched)
-        valid.unpersist()
-        batch.unpersist()
+        for rows in (base_touched, history, touched, valid, batch):
+            rows.unpersist()
 
     return with_trigger(
         changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger

@@ -62,6 +62,21 @@ def test_hot_key_across_chunks(spark, seed):
     assert rejects == sorted(expected_rejects)
 
 
+def test_final_table_follows_the_changes_in_one_scan(spark):
+    """Made-up changes: one key keeps its base row through changes without effect, one gets NULLs, one goes and returns."""
+    base = {"kept": (1, "a"), "nulled": (2, "b"), "back": (3, "c"), "still": (4, None)}
+    log = [
+        (1, "insert", "kept", 9, "x"), (2, "delete", "absent", None, None), (3, "update", "nulled", None, None),
+        (4, "delete", "back", None, None), (5, "update", "back", 8, "y"), (6, "insert", "back", 7, None), (7, "insert", "back", 6, "z"),
+    ]
+    rows = spark.createDataFrame([(name, *row) for name, row in base.items()], "name string, age int, city string")
+    valid, _ = changelog.normalize(spark.createDataFrame(log, LOG_SCHEMA))
+    final = changelog.final_table(rows, changelog.replay(rows, valid))
+    assert {r.name: (r.age, r.city) for r in final.collect()} == brute(base, log)[0]
+    # The base twice; the changes for their states, for what earlier chunks carry, and for the names that changed.
+    assert final._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 5
+
+
 def test_people_data_matches_brute_force(spark, odd):
     con = duckdb.connect()
     base = {r[0]: (r[1], r[2]) for r in con.execute(f"select name, age, city from '{odd}/people.parquet'").fetchall()}
